@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vulnscope.operators import profile as prof
 from vulnscope.operators.search import Criteria
 from vulnscope.operators.versions import latest_version, lookup
-from vulnscope.plans import reports, search
-from vulnscope.sources.tables import read_records
+from vulnscope.plans import ingest, reports, search, shards
+from vulnscope.session import scratch_dir
+from vulnscope.sources import feed as feedsrc
+from vulnscope.sources import sinks
+from vulnscope.sources.tables import read_feed_pages, read_records, read_shard_files
 
 # Standard parameters of the named jobs.
 FLAGSHIP_KEYWORD = "the"
@@ -213,3 +216,153 @@ def cvss_invariant_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_version_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per id, its newest version."""
     return latest_version(_records(spark, tables_dir))
+
+
+# --- feed ----------------------------------------------------------------------------
+
+FEED_TEST_PAGE_SIZE = 20
+
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_feed_pages(spark, tables_dir)
+
+
+def feed_page_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed file decoded: offset, total, item count."""
+    return feedsrc.page_scan(_pages(spark, tables_dir))
+
+
+def feed_bad_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files that are not usable pages, with the reason."""
+    return feedsrc.bad_pages(_pages(spark, tables_dir))
+
+
+def feed_items_without_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items of usable pages that have no id."""
+    return feedsrc.items_without_id(_pages(spark, tables_dir))
+
+
+def feed_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per item with an id, with provenance."""
+    return ingest.flatten(_pages(spark, tables_dir))
+
+
+def feed_cvss_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's CVSS v3 metrics, all four or none."""
+    return ingest.cvss_metrics(_pages(spark, tables_dir))
+
+
+def feed_published_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items published at or after the feed's cut-off."""
+    return ingest.published_since(_pages(spark, tables_dir))
+
+
+def feed_duplicate_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids found in more than one feed item."""
+    return ingest.duplicate_items(_pages(spark, tables_dir))
+
+
+def feed_missing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offsets no usable page covers (pages of 20)."""
+    return ingest.missing_pages(_pages(spark, tables_dir), 0, FEED_TEST_PAGE_SIZE)
+
+
+def feed_resume_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where a stopped fetch restarts (pages of 20)."""
+    return ingest.resume_point(_pages(spark, tables_dir), 0, FEED_TEST_PAGE_SIZE)
+
+
+def ingest_feed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed pages to the partitioned record table, with bad-page and missing-offset reports."""
+    out = scratch_dir(spark, "ingest")
+    return ingest.ingest_table(
+        spark,
+        _pages(spark, tables_dir),
+        f"{out}/table",
+        f"{out}/bad_pages",
+        f"{out}/missing_pages",
+        page_size=FEED_TEST_PAGE_SIZE,
+    )
+
+
+def upsert_feed_into_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed feed records merged into the record table, newest version per id."""
+    out = scratch_dir(spark, "upsert")
+    return ingest.upsert(spark, _records(spark, tables_dir), _pages(spark, tables_dir), f"{out}/table")
+
+
+def feed_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What an upsert of the landed feed would do to each id."""
+    return ingest.table_changes(_records(spark, tables_dir), _pages(spark, tables_dir))
+
+
+def fetch_run_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One fetch run from offset 0 redone into a CSV shard (pages of 20)."""
+    out = scratch_dir(spark, "fetch-run")
+    rows, _stop = ingest.fetch_run(_pages(spark, tables_dir), f"{out}/shard", 0, FEED_TEST_PAGE_SIZE)
+    return rows
+
+
+# --- CSV shards ------------------------------------------------------------------------
+
+
+def _shard_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_shard_files(spark, tables_dir)
+
+
+def csv_shard_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard files to combine and their headers."""
+    return shards.discovery(_shard_files(spark, tables_dir))
+
+
+def csv_shard_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every shard record as text, bound by header name."""
+    return shards.scan(_shard_files(spark, tables_dir))
+
+
+def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard records conformed to typed record columns."""
+    return shards.conform(_shard_files(spark, tables_dir))
+
+
+def union_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All shards stacked by column name."""
+    return shards.union(_shard_files(spark, tables_dir))
+
+
+def shard_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard records that cannot be conformed."""
+    return shards.bad_records(_shard_files(spark, tables_dir))
+
+
+def combine_shards_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All shards combined into the typed table, written as CSV and Parquet."""
+    out = scratch_dir(spark, "combine")
+    return shards.combine(spark, _shard_files(spark, tables_dir), f"{out}/cves_csv", f"{out}/table")
+
+
+def store_load_from_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard records loaded into a table keyed by id, newest version each."""
+    out = scratch_dir(spark, "store")
+    return shards.load_store(spark, _shard_files(spark, tables_dir), f"{out}/store")
+
+
+def csv_shard_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The record table written as CSV shards, read back as text."""
+    out = scratch_dir(spark, "csv-write")
+    return shards.write_shards(spark, _records(spark, tables_dir), f"{out}/shards")
+
+
+def csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The record table written to CSV and read back typed."""
+    out = scratch_dir(spark, "csv-roundtrip")
+    return shards.roundtrip(spark, _records(spark, tables_dir), f"{out}/shards")
+
+
+def table_write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The record table written as Parquet partitioned by year, twice, and read back."""
+    out = scratch_dir(spark, "table")
+    records = _records(spark, tables_dir)
+    sinks.write_table(records, f"{out}/table")
+    sinks.write_table(records, f"{out}/table")
+    return sinks.read_written_table(spark, f"{out}/table")
