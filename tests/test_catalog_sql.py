@@ -43,6 +43,9 @@ PAIRS = {
     "duplicate_id_report": sql.DUPLICATE_IDS,
     "cvss_invariant_check": sql.CVSS_PARTLY_NULL,
     "latest_version_per_id": sql.NEWEST_VERSION_PER_ID,
+    "parse_search_requests": sql.TYPED_SUBMISSIONS,
+    "results_request_search_link": sql.RESULTS_SEARCH_LINKS,
+    "batch_detail_requests": sql.DETAIL_REQUESTS_RESOLVED,
 }
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
@@ -51,7 +54,8 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
 # differ (the odd table set has such rows), any one is a right answer, so
 # there only the id and date of the chosen row are compared.
 TIE_TOLERANT = {"latest_version_per_id": ["id", "lastmodified_date"], "lookup_by_id": ["id", "lastmodified_date"],
-                "record_detail": ["id", "lastmodified_date"]}
+                "record_detail": ["id", "lastmodified_date"],
+                "batch_detail_requests": ["request_id", "cve_id", "found", "lastmodified_date"]}
 
 
 @pytest.fixture(scope="module", params=SCALES)

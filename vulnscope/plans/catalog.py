@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vulnscope.operators import profile as prof
 from vulnscope.operators.search import Criteria
 from vulnscope.operators.versions import latest_version, lookup
-from vulnscope.plans import ingest, reports, search, shards
+from vulnscope.plans import ingest, reports, requests, search, shards
 from vulnscope.session import scratch_dir
 from vulnscope.sources import feed as feedsrc
 from vulnscope.sources import sinks
-from vulnscope.sources.tables import read_feed_pages, read_records, read_shard_files
+from vulnscope.sources.tables import read_feed_pages, read_records, read_shard_files, read_web_requests
 
 # Standard parameters of the named jobs.
 FLAGSHIP_KEYWORD = "the"
@@ -366,3 +366,25 @@ def table_write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     sinks.write_table(records, f"{out}/table")
     sinks.write_table(records, f"{out}/table")
     return sinks.read_written_table(spark, f"{out}/table")
+
+
+# --- request log ---------------------------------------------------------------------------
+
+
+def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_web_requests(spark, tables_dir)
+
+
+def parse_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every submitted search form, typed, with its unreadable fields."""
+    return requests.parse_submissions(_log(spark, tables_dir))
+
+
+def results_request_search_link(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each results-page request linked to the search it shows."""
+    return requests.results_links(_log(spark, tables_dir))
+
+
+def batch_detail_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every detail-page request resolved to the record version it shows."""
+    return requests.detail_requests(_log(spark, tables_dir), _records(spark, tables_dir))

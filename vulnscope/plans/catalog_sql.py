@@ -276,3 +276,79 @@ SELECT id, description, reference_urls, published_date, lastmodified_date, attac
 FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_NEWEST}) AS rn FROM records
 ) WHERE rn = 1"""
+
+
+# --- request log -------------------------------------------------------------------------
+
+_DATE_OK = "regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
+_SCORE_OK = "regexp_full_match({c}, '[+-]?[0-9]+(\\.[0-9]+)?')"
+
+
+def _typed_date(c: str) -> str:
+    return f"CASE WHEN {c} <> '' AND {_DATE_OK.format(c=c)} THEN try_cast({c} AS DATE) END"
+
+
+def _typed_score(c: str) -> str:
+    return f"CASE WHEN {c} <> '' AND {_SCORE_OK.format(c=c)} THEN try_cast({c} AS DOUBLE) END"
+
+
+# Submitted search forms, typed, with their unreadable fields.
+TYPED_SUBMISSIONS = f"""
+WITH s AS (
+  SELECT DISTINCT ON (request_id) * FROM web_requests WHERE method = 'POST' AND path = '/search'
+),
+t AS (
+  SELECT request_id, session_id, requested_at,
+         NULLIF(form_cve_id, '') AS cve_id, NULLIF(form_keyword, '') AS keyword,
+         {_typed_date('form_start_date')} AS start_date, {_typed_date('form_end_date')} AS end_date,
+         {_typed_score('form_start_score')} AS start_score, {_typed_score('form_end_score')} AS end_score,
+         form_start_date, form_end_date, form_start_score, form_end_score
+  FROM s
+),
+f AS (
+  SELECT *, list_filter([
+      CASE WHEN form_start_date <> '' AND start_date IS NULL THEN 'form_start_date' END,
+      CASE WHEN form_end_date <> '' AND end_date IS NULL THEN 'form_end_date' END,
+      CASE WHEN form_start_score <> '' AND start_score IS NULL THEN 'form_start_score' END,
+      CASE WHEN form_end_score <> '' AND end_score IS NULL THEN 'form_end_score' END], lambda x: x IS NOT NULL) AS invalid_fields
+  FROM t
+)
+SELECT request_id, session_id, requested_at, cve_id, keyword, start_date, end_date, start_score, end_score,
+       len(invalid_fields) = 0 AS valid, invalid_fields
+FROM f"""
+
+# Each results-page request with the session's latest earlier submission.
+RESULTS_SEARCH_LINKS = """
+WITH r AS (
+  SELECT DISTINCT ON (request_id) request_id, session_id, requested_at, page, per_page
+  FROM web_requests WHERE method = 'GET' AND path = '/search-results'
+),
+s AS (
+  SELECT DISTINCT ON (request_id) request_id, session_id, requested_at
+  FROM web_requests WHERE method = 'POST' AND path = '/search'
+),
+ranked AS (
+  SELECT r.request_id, s.request_id AS search_request_id,
+         row_number() OVER (PARTITION BY r.request_id ORDER BY s.requested_at DESC, s.request_id DESC) AS rn
+  FROM r JOIN s ON s.session_id = r.session_id AND s.requested_at < r.requested_at
+)
+SELECT r.request_id, r.session_id, r.requested_at, k.search_request_id, r.page, r.per_page
+FROM r LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) k USING (request_id)"""
+
+# Every detail-page request resolved to the newest version of its id.
+DETAIL_REQUESTS_RESOLVED = f"""
+WITH {_RECORDS},
+d AS (
+  SELECT DISTINCT request_id, regexp_extract(path, '^/([^/]+)$', 1) AS cve_id
+  FROM web_requests
+  WHERE method = 'GET' AND regexp_extract(path, '^/([^/]+)$', 1) NOT IN ('', 'search', 'search-results')
+),
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_NEWEST}) AS rn FROM records
+  ) WHERE rn = 1
+)
+SELECT d.request_id, d.cve_id, n.id IS NOT NULL AS found, n.lastmodified_date,
+       CASE WHEN n.id IS NOT NULL THEN {_SCORE_LABEL} END AS score_label,
+       CASE WHEN n.id IS NOT NULL THEN coalesce(n.attack_vector, 'N/A') END AS vector_label
+FROM d LEFT JOIN newest n ON n.id = d.cve_id"""
