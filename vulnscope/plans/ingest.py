@@ -13,6 +13,7 @@ the operator what to fetch again:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -155,11 +156,16 @@ def ingest_table(
 
     The table replaces whatever was at ``table_path`` and is partitioned by
     ``published_year``; the reports are small Parquet datasets. Returns the
-    written table, read back.
+    written table, read back. Bodies are decoded once and kept (memory, then
+    disk) for the three writes; a lost block is recomputed from the pages.
     """
-    sinks.write_table(feed_records(feed_pages, since), table_path)
-    feedsrc.bad_pages(feed_pages).write.mode("overwrite").parquet(bad_pages_path)
-    missing_pages(feed_pages, start, page_size).write.mode("overwrite").parquet(missing_pages_path)
+    decoded = feedsrc.decode_pages(feed_pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.write_table(feed_records(decoded, since), table_path)
+        feedsrc.bad_pages(decoded).write.mode("overwrite").parquet(bad_pages_path)
+        missing_pages(decoded, start, page_size).write.mode("overwrite").parquet(missing_pages_path)
+    finally:
+        decoded.unpersist()
     return sinks.read_written_table(spark, table_path)
 
 

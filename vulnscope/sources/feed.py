@@ -39,19 +39,26 @@ def decode_pages(feed_pages: DataFrame) -> DataFrame:
     Adds ``doc`` (the body as VARIANT, null unless one JSON object), ``items``
     (``result.CVE_Items`` as an array of VARIANT, null unless an array),
     ``parsed``, ``total_results``, ``body_start_index``, ``item_count``,
-    ``items_without_id`` and ``reason`` (null for a good page).
+    ``items_without_id`` and ``reason`` (null for a good page). A frame that is
+    already decoded is returned as it is, so callers may decode once and reuse.
     """
+    if {"doc", "items", "reason"} <= set(feed_pages.columns):
+        return feed_pages
     body = F.col("body")
     # A JSON object starts with '{' and ends with '}' (ignoring whitespace);
     # try_parse_json alone would accept trailing text after the first value.
     braces = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
+    # The parse is produced by a one-row generator (inline of a one-element
+    # array). Catalyst cannot push a filter on generated columns below a
+    # generator, so later filters on the page's status run after the parse, on
+    # the parsed value, instead of re-parsing the body inside the scan's filter.
     decoded = feed_pages.select(
         "*",
-        F.when(braces, F.try_parse_json(body)).alias("doc"),
+        F.inline(F.array(F.struct(F.when(braces, F.try_parse_json(body)).alias("doc")))),
     )
     with_items = decoded.select(
         "*",
-        F.try_variant_get("doc", "$.result.CVE_Items", "array<variant>").alias("items"),
+        F.inline(F.array(F.struct(F.try_variant_get("doc", "$.result.CVE_Items", "array<variant>").alias("items")))),
     )
     no_id = F.size(F.filter("items", lambda it: _item_id(it).isNull()))
     judged = with_items.select(

@@ -42,14 +42,27 @@ def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform_records(read_table(spark, tables_dir, VULN_RECORDS))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the stored layout yields fewer tasks than cores.
+
+    Feed pages and shard files are few, large rows whose parsing costs far more
+    than moving them; a table stored as one or two files would otherwise be
+    parsed by one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed feed files: page_file, start_index, landed_at, body."""
-    return read_table(spark, tables_dir, FEED_PAGES)
+    return spread(read_table(spark, tables_dir, FEED_PAGES))
 
 
 def read_shard_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV files of earlier fetch runs: file_name, written_at, content."""
-    return read_table(spark, tables_dir, SHARD_FILES)
+    return spread(read_table(spark, tables_dir, SHARD_FILES))
 
 
 def read_web_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
