@@ -46,6 +46,7 @@ PAIRS = {
     "parse_search_requests": sql.TYPED_SUBMISSIONS,
     "results_request_search_link": sql.RESULTS_SEARCH_LINKS,
     "batch_detail_requests": sql.DETAIL_REQUESTS_RESOLVED,
+    "batch_search_statistics": sql.SUBMISSION_STATISTICS,
 }
 
 SCALES = ["sf0.001", "sf0.01", "odd"]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vulnscope.operators import profile as prof
 from vulnscope.operators.search import Criteria
 from vulnscope.operators.versions import latest_version, lookup
-from vulnscope.plans import ingest, reports, requests, search, shards
+from vulnscope.plans import batch_search, ingest, reports, requests, search, shards
 from vulnscope.session import scratch_dir
 from vulnscope.sources import feed as feedsrc
 from vulnscope.sources import sinks
@@ -388,3 +388,8 @@ def results_request_search_link(spark: SparkSession, tables_dir: str) -> DataFra
 def batch_detail_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every detail-page request resolved to the record version it shows."""
     return requests.detail_requests(_log(spark, tables_dir), _records(spark, tables_dir))
+
+
+def batch_search_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match count and score statistics of every logged search submission."""
+    return batch_search.search_statistics(_log(spark, tables_dir), _records(spark, tables_dir))

@@ -352,3 +352,27 @@ SELECT d.request_id, d.cve_id, n.id IS NOT NULL AS found, n.lastmodified_date,
        CASE WHEN n.id IS NOT NULL THEN {_SCORE_LABEL} END AS score_label,
        CASE WHEN n.id IS NOT NULL THEN coalesce(n.attack_vector, 'N/A') END AS vector_label
 FROM d LEFT JOIN newest n ON n.id = d.cve_id"""
+
+# Statistics of every logged search submission, by brute force over all records.
+SUBMISSION_STATISTICS = f"""
+WITH {_RECORDS},
+subs AS ({TYPED_SUBMISSIONS}),
+m AS (
+  SELECT s.request_id, CAST(round(r.base_score * 10) AS BIGINT) AS t
+  FROM subs s JOIN records r ON
+        (s.cve_id IS NULL OR r.id = s.cve_id)
+    AND (s.keyword IS NULL OR contains(lower(r.description), lower(s.keyword)))
+    AND (s.start_date IS NULL OR r.published_date >= CAST(s.start_date AS TIMESTAMP))
+    AND (s.end_date IS NULL OR r.published_date < CAST(s.end_date AS TIMESTAMP) + INTERVAL 1 DAY)
+    AND (s.start_score IS NULL OR r.base_score >= s.start_score)
+    AND (s.end_score IS NULL OR r.base_score <= s.end_score)
+  WHERE s.valid
+),
+a AS (
+  SELECT request_id, count(*) AS c, count(t) AS n, sum(t) AS s, min(t) AS lo, max(t) AS hi
+  FROM m GROUP BY request_id
+)
+SELECT subs.request_id, CAST(coalesce(a.c, 0) AS BIGINT) AS match_count,
+       CASE WHEN a.n > 0 THEN ((2 * a.s + a.n) // (2 * a.n)) / 10.0 END AS mean_score,
+       a.lo / 10.0 AS min_score, a.hi / 10.0 AS max_score
+FROM subs LEFT JOIN a USING (request_id)"""
