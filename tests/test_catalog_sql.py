@@ -1,4 +1,4 @@
-"""Every named job equals its reference SQL on the stored tables."""
+"""Every named job equals its plain SQL statement on the stored tables."""
 
 from __future__ import annotations
 
@@ -65,7 +65,7 @@ def scale(request):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_reference_sql(spark, scale, name):
+def test_job_matches_sql_statement(spark, scale, name):
     folder = tables(scale)
     con = duck(folder)
     df = getattr(catalog, name)(spark, folder)

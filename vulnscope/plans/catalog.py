@@ -2,7 +2,7 @@
 
 ``tables_dir`` is a folder holding the stored tables as ``<name>.parquet``
 (``vuln_records``, ``feed_pages``, ``shard_files``, ``web_requests``). Every
-function reads whole tables and returns a lazy DataFrame; jobs whose contract
+function reads whole tables and returns a lazy DataFrame; jobs whose purpose
 is to write files write them under the session's shared checkpoint folder and
 return what they wrote, read back.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the named jobs of :mod:`vulnscope.plans.catalog`.
+"""Plain SQL statements (DuckDB dialect) of what the named jobs of :mod:`vulnscope.plans.catalog` return.
 
 Each constant states, in plain SQL over the stored tables (registered as views
 under their table names), what one named job returns with the catalog's
