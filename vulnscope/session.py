@@ -42,15 +42,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only if unset.
+    """Return the session's shared checkpoint folder, making sure Spark uses it.
 
-    On a cluster the folder is configured and shared; this only fills the gap in
-    local development and tests.
+    When none is configured, a local session (development, tests) gets a
+    private folder; any other session must configure ``spark.checkpoint.dir``
+    to a folder every executor shares.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
+    current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor shares")
         current = tempfile.mkdtemp(prefix="vulnscope-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, current)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
     return current
@@ -58,10 +60,5 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's files."""
-    base = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; configure a shared folder for intermediate files"
-        )
-    base = base.rstrip("/")
+    base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
