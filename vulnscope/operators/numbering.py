@@ -1,15 +1,17 @@
 """Global row numbering and top-k ranking without a single-partition window.
 
 ``row_number() OVER (ORDER BY ...)`` with no partition moves every row into one
-task. :func:`number_rows` instead lets Spark range-partition and sort the rows
-in parallel, counts the rows of each sorted partition, turns the counts into
-start offsets (one small row per partition, broadcast), and adds each row's
-index inside its partition. The sort's shuffle is shared by both branches of
-the plan, so both see the same partitions.
+task. :func:`number_rows` instead counts the rows of each value of the leading
+order key, turns the counts into start offsets, and numbers the rows of each value
+on their own. Both steps follow from the rows' values alone, so they
+agree however Spark partitions the data.
 
 :func:`top_k` is for queries whose output is bounded by ``k``: Spark plans
 ``orderBy(...).limit(k)`` as ``TakeOrderedAndProject`` (each task keeps its own
 best ``k``), and only those ``k`` rows are numbered.
+
+Rows that tie on every order key are ordered by all their columns, so pages
+and repeated runs agree.
 """
 
 from __future__ import annotations
@@ -28,57 +30,57 @@ def search_order() -> list[Column]:
         F.col("lastmodified_date").desc_nulls_last(),
     ]
 
-_PART = "__part"
-_ROW = "__row"
-_SIZE = "__size"
-_OFFSET = "__offset"
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def _settled(df: DataFrame, order: Sequence[Column]) -> list[Column]:
+    """``order``, with every column as a last tie-breaker."""
+    return [*order, *[F.col(c).asc_nulls_last() for c in df.columns]]
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], lead: str, name: str = "position") -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order``, computed in parallel.
 
-    Rows tied on every ordering key receive adjacent positions in an unspecified order.
+    ``lead`` names the column that ``order`` starts with. The running sum over its distinct
+    values is the only step in one task.
     """
-    columns = df.columns
-    tagged = df.sort(*order).select(
-        "*",
-        F.spark_partition_id().alias(_PART),
-        F.monotonically_increasing_id().alias(_ROW),
+    sizes = df.groupBy(F.col(lead).alias("__lead")).agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.orderBy(order[0]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sizes.withColumnRenamed("__lead", lead)
+        .withColumn("__offset", F.coalesce(F.sum("__size").over(before), F.lit(0)))
+        .select(F.col(lead).alias("__lead"), "__offset")
     )
-    # One row per sorted partition: its size. Bounded by the partition count, so
-    # the running sum is a tiny single-task window and the result is safe to broadcast.
-    sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).alias(_OFFSET))
-    # monotonically_increasing_id() is (partition << 33) + index within the partition.
-    local_index = F.col(_ROW) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    return tagged.join(F.broadcast(offsets), _PART).select(
-        (F.col(_OFFSET) + local_index + 1).cast("long").alias(name), *columns
+    own = F.row_number().over(Window.partitionBy(lead).orderBy(*_settled(df, order[1:])))
+    return df.join(offsets, F.col(lead).eqNullSafe(F.col("__lead"))).select(
+        (F.col("__offset") + own).cast("long").alias(name), *df.columns
     )
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1 as ``name``."""
+    order = _settled(df, order)
     limited = df.orderBy(*order).limit(int(k))
     w = Window.orderBy(*order)
     return limited.select(F.row_number().over(w).cast("long").alias(name), *df.columns)
 
 
-def page_of(df: DataFrame, order: Sequence[Column], page: int, per_page: int, name: str = "position") -> DataFrame:
+def page_of(
+    df: DataFrame, order: Sequence[Column], lead: str, page: int, per_page: int, name: str = "position"
+) -> DataFrame:
     """Positions ``(page-1)*per_page+1 .. page*per_page`` in ``order``.
 
     Shallow pages use a bounded top-k (each task keeps ``page*per_page`` rows);
     deep pages number all rows in parallel and keep the requested range, so no
-    task ever holds more than its own share.
+    task ever holds more than its own share. Both give the same positions.
     """
     if page < 1 or per_page < 1:
-        return number_rows(df, order, name).where(F.lit(False))
+        return number_rows(df, order, lead, name).where(F.lit(False))
     first = (page - 1) * per_page + 1
     last = page * per_page
     if last <= SHALLOW_PAGE_ROWS:
         ranked = top_k(df, order, last, name)
     else:
-        ranked = number_rows(df, order, name)
+        ranked = number_rows(df, order, lead, name)
     return ranked.where(F.col(name).between(first, last))
 
 

@@ -16,7 +16,7 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     The count is a partial aggregate per task before the shuffle.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).cast("long").alias("count"))
-    ranked = number_rows(counts, [F.col("count").desc(), F.col(column).asc()], "rank")
+    ranked = number_rows(counts, [F.col("count").desc(), F.col(column).asc()], "count", "rank")
     return ranked.select(column, "count", "rank")
 
 

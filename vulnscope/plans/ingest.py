@@ -265,7 +265,7 @@ def fetch_run_rows(feed_pages: DataFrame, start: int = 0, page_size: int = FEED_
         "lastModifiedDate",
         *feedsrc.cvss_columns(F.col("cvss")),
     )
-    numbered = number_rows(flat, [F.col("start_index").asc(), F.col("item_pos").asc()], "position")
+    numbered = number_rows(flat, [F.col("start_index").asc(), F.col("item_pos").asc()], "start_index", "position")
     return numbered.select(
         "position",
         "id",

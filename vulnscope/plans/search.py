@@ -46,7 +46,7 @@ def search_combined(records: DataFrame, criteria: Criteria) -> DataFrame:
 
 def search_results(records: DataFrame, criteria: Criteria) -> DataFrame:
     """Every match, numbered from 1 in result order, in results-page columns."""
-    return result_columns(number_rows(matches(records, criteria), search_order(), "position"))
+    return result_columns(number_rows(matches(records, criteria), search_order(), "published_date", "position"))
 
 
 def search_all(records: DataFrame) -> DataFrame:
@@ -56,24 +56,25 @@ def search_all(records: DataFrame) -> DataFrame:
 
 def search_by_id(records: DataFrame, cve_id: str) -> DataFrame:
     """Rows with exactly this id, newest publication and version first."""
-    return result_columns(number_rows(matches(records, Criteria(cve_id=cve_id)), id_search_order(), "position"))
+    return result_columns(number_rows(matches(records, Criteria(cve_id=cve_id)), id_search_order(), "published_date", "position"))
 
 
 def search_ranked(records: DataFrame, criteria: Criteria) -> DataFrame:
     """Every match with ``row_num`` in result order and the unrounded score."""
-    numbered = number_rows(matches(records, criteria), search_order(), "row_num")
+    numbered = number_rows(matches(records, criteria), search_order(), "published_date", "row_num")
     return numbered.select("row_num", "id", "description", "published_date", "base_score", "base_severity")
 
 
 def search_weighted(records: DataFrame, keyword: str) -> DataFrame:
     """Keyword matches repeated once per pattern met (anywhere, prefix, suffix), numbered."""
     rows = weighted_matches(records, Criteria(keyword=keyword))
-    return result_columns(number_rows(rows, search_order(), "position"))
+    return result_columns(number_rows(rows, search_order(), "published_date", "position"))
 
 
 def search_page(records: DataFrame, criteria: Criteria, page: int = 1, per_page: int = 10) -> DataFrame:
     """Positions ``(page-1)*per_page+1 .. page*per_page`` of the matches."""
-    return result_columns(page_of(matches(records, criteria), search_order(), int(page), int(per_page), "position"))
+    found = matches(records, criteria)
+    return result_columns(page_of(found, search_order(), "published_date", int(page), int(per_page), "position"))
 
 
 def search_stats(records: DataFrame, criteria: Criteria) -> DataFrame:
