@@ -45,16 +45,19 @@ def decode_pages(feed_pages: DataFrame) -> DataFrame:
     if {"doc", "items", "reason"} <= set(feed_pages.columns):
         return feed_pages
     body = F.col("body")
-    # A JSON object starts with '{' and ends with '}' (ignoring whitespace);
-    # try_parse_json alone would accept trailing text after the first value.
+    # A body is one complete object exactly when it forms an array of two with a
+    # marker behind it: text after the object breaks the array or adds to it.
     braces = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
+    framed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
+    parts = F.when(braces, F.try_variant_get(framed, "$", "array<variant>"))
+    # Pages may repeat a key; the last value counts.
+    feed_pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parse is produced by a one-row generator (inline of a one-element
     # array). Catalyst cannot push a filter on generated columns below a
     # generator, so later filters on the page's status run after the parse, on
     # the parsed value, instead of re-parsing the body inside the scan's filter.
-    decoded = feed_pages.select(
-        "*",
-        F.inline(F.array(F.struct(F.when(braces, F.try_parse_json(body)).alias("doc")))),
+    decoded = feed_pages.select("*", F.inline(F.array(F.struct(parts.alias("parts"))))).select(
+        *feed_pages.columns, F.when(F.size("parts") == 2, F.get("parts", F.lit(0))).alias("doc")
     )
     with_items = decoded.select(
         "*",
