@@ -9,6 +9,8 @@ A null description never matches.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,5 +44,12 @@ def like_keyword(description: Column | str, keyword: str) -> Column:
     ``%`` matches any run of characters (line breaks included), ``_`` exactly one,
     and a backslash makes the next character literal.
     """
-    pattern = F.concat(F.lit("%"), _lower_lit(keyword), F.lit("%"))
-    return F.like(F.lower(_col(description)), pattern)
+    return F.like(F.lower(_col(description)), F.lower(F.lit(_like_pattern(f"%{keyword}%"))))
+
+
+def _like_pattern(text: str) -> str:
+    """``text`` without the backslashes that stand before ordinary characters.
+
+    ``LIKE`` accepts a backslash only before ``%``, ``_`` and another backslash.
+    """
+    return re.sub(r"\\(.)", lambda m: m[0] if m[1] in "%_\\" else m[1], text, flags=re.DOTALL)
