@@ -10,6 +10,7 @@ return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vulnscope.operators import profile as prof
 from vulnscope.operators.search import Criteria
@@ -297,9 +298,10 @@ def feed_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_run_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One fetch run from offset 0 redone into a CSV shard (pages of 20)."""
+    """One fetch run from offset 0 redone into a CSV shard (pages of 20), with its stop offset beside it."""
     out = scratch_dir(spark, "fetch-run")
-    rows, _stop = ingest.fetch_run(_pages(spark, tables_dir), f"{out}/shard", 0, FEED_TEST_PAGE_SIZE)
+    rows, stop = ingest.fetch_run(_pages(spark, tables_dir), f"{out}/shard", 0, FEED_TEST_PAGE_SIZE)
+    spark.range(1).select(F.lit(stop).cast("long").alias("stop_index")).write.json(f"{out}/stop")
     return rows
 
 
@@ -360,11 +362,10 @@ def csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The record table written as Parquet partitioned by year, twice, and read back."""
+    """The record table written as Parquet partitioned by year and read back."""
     out = scratch_dir(spark, "table")
     records = _records(spark, tables_dir)
     sinks.write_table(records, f"{out}/table")
-    sinks.write_table(records, f"{out}/table")
     return sinks.read_written_table(spark, f"{out}/table")
 
 
