@@ -9,7 +9,8 @@ suffix that ties there starts a repeated passage.
 Suffixes are dealt into buckets by their key, and a task sorts one bucket
 at a time. Only ties matter, not the order between them, so the key is a 64-bit hash of the
 window instead of its bytes. Keys that tie within a task's own documents
-are settled there and sent on once, however often they occur.
+are settled there and sent on once, however often they occur. Documents that share
+a sample are therefore brought together before their suffixes are sorted.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ COVERS = {
 #: Suffixes keyed before they are dealt out, bytes of a text keyed at once, and bytes of text per bucket.
 GATHER, PIECE, BUCKET_BYTES = 1 << 20, 1 << 20, 1 << 25
 BASE, SPICE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
-TIES = "doc long, at array<int>"
+#: Per document: starts, how many more starts follow each directly, and the smallest key among them.
+TIES = "doc long, at array<int>, more array<int>, low long"
 
 
 class Keys:
@@ -59,51 +61,60 @@ class Keys:
         return np.concatenate(found)
 
 
-def _blobs(docs: np.ndarray, at: np.ndarray, keys: np.ndarray, bits: int) -> pa.RecordBatch:
-    """One row per bucket with its suffixes, and one with those that tie already."""
+def _blobs(docs: np.ndarray, at: np.ndarray, keys: np.ndarray, bits: int, kind: str) -> Iterator[pa.RecordBatch]:
+    """The suffixes of each bucket in one row, and those that tie already in another."""
     order = np.argsort(keys, kind="stable")
     docs, at, keys = docs[order], at[order], keys[order]
     again = np.concatenate([[False], keys[1:] == keys[:-1]])
     tied = again | np.concatenate([again[1:], [False]])
-    rows = [(int(docs[0]) % (1 << bits), docs[tied], at[tied], keys[:0])]
+    rows = []
+    if tied.any():
+        settled = pa.BufferOutputStream()
+        with pa.ipc.new_stream(settled, (ties := _ties(docs[tied], at[tied], keys[tied])).schema) as stream:
+            stream.write_batch(ties)
+        rows.append((int(docs[0]) % (1 << bits), None, None, None, settled.getvalue().to_pybytes()))
     docs, at, keys = docs[~again], at[~again], keys[~again]
     ends = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(1 << bits), side="right")
     for bucket, (low, high) in enumerate(zip([0, *ends[:-1]], ends)):
-        # By document, so that ids and offsets compress well.
-        own = low + np.lexsort((at[low:high], docs[low:high]))
-        rows.append((bucket, docs[own], at[own], keys[own]))
-    rows = [(b, *(x.tobytes() for x in parts)) for b, *parts in rows if len(parts[0])]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int32(), *[pa.binary()] * 3))],
-        ["bucket", "docs", "at", "keys"],
-    )
+        if low < high:
+            # By document, so that ids and offsets compress well.
+            own = low + np.lexsort((at[low:high], docs[low:high]))
+            rows.append((bucket, docs[own].tobytes(), at[own].tobytes(), keys[own].astype(kind).tobytes(), None))
+    kinds = (pa.int32(), *[pa.binary()] * 4)
+    columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
+    yield pa.RecordBatch.from_arrays(columns, ["bucket", "docs", "at", "keys", "settled"])
 
 
-def _ties(docs: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+def _ties(docs: np.ndarray, at: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """One row per document; starts that follow each other directly are one run."""
     order = np.lexsort((at, docs))
-    docs, at = docs[order], at[order]
+    docs, at, keys = docs[order], at[order], keys[order]
     first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
-    offsets = pa.array(np.concatenate([first, [len(docs)]]), pa.int32())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(docs[first]), pa.ListArray.from_arrays(offsets, pa.array(at, pa.int32()))], ["doc", "at"]
-    )
+    run = np.flatnonzero(np.concatenate([[True], (docs[1:] != docs[:-1]) | (at[1:] > at[:-1] + 1)]))
+    more = at[np.concatenate([run[1:], [len(at)]]) - 1] - at[run]
+    offsets = pa.array(np.append(np.searchsorted(run, first), len(run)), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(x, pa.int32())) for x in (at[run], more)]
+    low = np.minimum.reduceat(keys & np.uint64(0xFFFFFFFF), first).astype(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(docs[first]), *lists, pa.array(low)], ["doc", "at", "more", "low"])
 
 
-def _sorted_bucket(rows: list[tuple[bytes, bytes, bytes]]) -> Iterator[pa.RecordBatch]:
-    docs, at, keys = (np.concatenate([np.frombuffer(r[k], t) for r in rows]) for k, t in enumerate(("<i8", "<i4", "<u8")))
+def _sorted_bucket(rows: list[tuple[bytes, bytes, bytes]], kind: str) -> Iterator[pa.RecordBatch]:
+    docs, at, keys = (np.concatenate([np.frombuffer(r[k], t) for r in rows]) for k, t in enumerate(("<i8", "<i4", kind)))
     order = np.argsort(keys)
     again = keys[order[1:]] == keys[order[:-1]]
     tied = order[np.concatenate([[False], again]) | np.concatenate([again, [False]])]
     if len(tied):
-        yield _ties(docs[tied], at[tied])
+        yield _ties(docs[tied], at[tied], keys[tied].astype(np.uint64))
 
 
-def tied_suffixes(texts: DataFrame, window: int, bits: int, starts_of) -> DataFrame:
-    """``(doc, at)``: starts of windows that occur at least twice, in lists that may overlap.
+def tied_suffixes(texts: DataFrame, window: int, bits: int, starts_of, exact: bool) -> DataFrame:
+    """Starts of windows that occur at least twice, as rows of ``TIES`` that may overlap.
 
     ``texts`` has (doc, text) and what else ``starts_of(row, length)`` needs to
-    choose the starts of a text.
+    choose the starts of a text. Unless ``exact``, buckets compare 32 bits of the
+    keys, which lets one in some thousand starts tie by chance.
     """
+    kind = "<u8" if exact else "<u4"
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, held, size = Keys(window), [], 0
@@ -116,32 +127,32 @@ def tied_suffixes(texts: DataFrame, window: int, bits: int, starts_of) -> DataFr
                 held.append((batch["doc"][row].as_py(), starts, hashes.at(text, starts)))
                 size += len(starts)
                 if size >= GATHER:
-                    yield flushed(held)
+                    yield from flushed(held)
                     held, size = [], 0
         if held:
-            yield flushed(held)
+            yield from flushed(held)
 
-    def flushed(held) -> pa.RecordBatch:
+    def flushed(held) -> Iterator[pa.RecordBatch]:
         docs = np.repeat(np.array([h[0] for h in held], "<i8"), [len(h[1]) for h in held])
-        return _blobs(docs, np.concatenate([h[1] for h in held]).astype("<i4"), np.concatenate([h[2] for h in held]), bits)
+        at, keys = (np.concatenate([h[k] for h in held]) for k in (1, 2))
+        return _blobs(docs, at.astype("<i4"), keys, bits, kind)
 
     def ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, held = None, []
         for batch in batches:
             for row in range(batch.num_rows):
-                docs, at, keys = (batch[k][row].as_py() for k in ("docs", "at", "keys"))
-                if not keys:
-                    yield _ties(np.frombuffer(docs, "<i8"), np.frombuffer(at, "<i4"))
+                if batch["settled"][row].is_valid:
+                    yield from pa.ipc.open_stream(batch["settled"][row].as_buffer())
                     continue
                 if held and batch["bucket"][row].as_py() != bucket:
-                    yield from _sorted_bucket(held)
+                    yield from _sorted_bucket(held, kind)
                     held = []
                 bucket = batch["bucket"][row].as_py()
-                held.append((docs, at, keys))
+                held.append(tuple(batch[k][row].as_py() for k in ("docs", "at", "keys")))
         if held:
-            yield from _sorted_bucket(held)
+            yield from _sorted_bucket(held, kind)
 
-    dealt = texts.mapInArrow(deal, "bucket int, docs binary, at binary, keys binary")
+    dealt = texts.mapInArrow(deal, "bucket int, docs binary, at binary, keys binary, settled binary")
     return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(ties, TIES)
 
 
@@ -149,10 +160,10 @@ def _near(length: int, period: int):
     """Starts whose first ``length`` bytes hold a tied sample at one of the first ``period`` offsets."""
 
     def starts(batch: pa.RecordBatch, row: int, size: int) -> np.ndarray:
-        spots = np.unique(batch["spots"][row].values.to_numpy())
+        at, more = (batch[k][row].values.to_numpy().astype(np.int64) for k in ("at", "more"))
         last = size - length
         change = np.zeros(max(0, last) + 2, np.int64)
-        low, high = np.clip(spots - period + 1, 0, None), np.minimum(spots, last)
+        low, high = np.clip(at - period + 1, 0, None), np.minimum(at + more, last)
         some = low <= high
         np.add.at(change, low[some], 1)
         np.add.at(change, high[some] + 1, -1)
@@ -173,18 +184,20 @@ def _sampled(window: int, period: int):
     return starts
 
 
-def spans(at: np.ndarray, length: int, size: int) -> list[tuple[int, int]]:
-    """Maximal runs covered by the passages of ``length`` bytes that start at ``at``, within ``size`` bytes."""
-    at = np.unique(at)
-    if not len(at):
-        return []
-    gap = np.flatnonzero(at[1:] > at[:-1] + length)
-    starts, ends = at[np.concatenate([[0], gap + 1])], at[np.concatenate([gap, [len(at) - 1]])] + length
+def spans(at: np.ndarray, more: np.ndarray, length: int, size: int) -> list[tuple[int, int]]:
+    """Maximal runs, within ``size`` bytes, that passages of ``length`` bytes cover.
+
+    Passages start at each of ``at`` and at the ``more`` positions after it.
+    """
+    order = np.argsort(at)
+    starts, ends = at[order], np.maximum.accumulate((at + more)[order]) + length
+    gap = np.flatnonzero(starts[1:] > ends[:-1])
+    starts, ends = starts[np.concatenate([[0], gap + 1])], ends[np.append(gap, len(at) - 1)]
     return list(zip(starts.tolist(), np.minimum(ends, size).tolist()))
 
 
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
-    """``(doc, at, whole)``: where passages of ``length`` bytes start that occur elsewhere.
+    """``(doc, at, more, whole)``: where passages of ``length`` bytes start that occur elsewhere.
 
     ``docs`` has (doc, text), with text as binary. A text with exact copies has ``whole`` set
     and no starts, and only one copy takes part in the search.
@@ -201,13 +214,18 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     singles = long.join(others, "doc", "left_anti")
     total = slim.agg(F.sum("n")).first()[0] or 0
     bits = max(4, (total // BUCKET_BYTES).bit_length())
-    samples = tied_suffixes(singles.select("doc", "text"), window, bits, _sampled(window, period))
-    spots = samples.groupBy("doc").agg(F.flatten(F.collect_list("at")).alias("spots"))
-    near = singles.join(saved(spots, "tied-samples"), "doc").select("doc", "text", "spots")
-    ties = tied_suffixes(near, length, bits, _near(length, period))
-    starts = ties.groupBy("doc").agg(F.flatten(F.collect_list("at")).alias("at"))
+    samples = tied_suffixes(singles.select("doc", "text"), window, bits, _sampled(window, period), exact=False)
+    # Texts that share a sample come together; a range of keys and ids splits even the largest group.
+    near = singles.join(_by_document(samples, "tied-samples"), "doc").select("doc", "text", "at", "more", "low")
+    near = near.repartitionByRange("low", "doc").sortWithinPartitions("low", "doc")
+    ties = tied_suffixes(near, length, bits, _near(length, period), exact=True)
     whole = copied.select("doc", F.lit(True).alias("whole")).distinct()
-    return saved(starts.join(whole, "doc", "full"), "repeated-starts")
+    return _by_document(ties, "repeated-starts").join(whole, "doc", "full")
+
+
+def _by_document(ties: DataFrame, purpose: str) -> DataFrame:
+    lists = [F.flatten(F.collect_list(c)).alias(c) for c in ("at", "more")]
+    return saved(ties.groupBy("doc").agg(*lists, F.min("low").alias("low")), purpose)
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
@@ -220,28 +238,28 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     unique: rows that share one lose the passages of all of them. Rows without an id, null and short
     texts stay whole; an empty table gives an empty table.
     """
-    key, owner, at, whole, cut = (fresh(docs, name) for name in ("row_id", "owner", "starts", "whole", "cut"))
+    key, owner, found, cut = (fresh(docs, name) for name in ("row_id", "owner", "starts", "cut"))
     data = F.coalesce(F.col(quoted(text_col)).cast("binary"), F.lit(b""))
     number = F.col(quoted(id_col)).cast("long")
-    found = repeated_starts(docs.select(number.alias("doc"), data.alias("text")), length)
+    starts = saved(repeated_starts(docs.select(number.alias("doc"), data.alias("text")), length), "starts")
 
     @pandas_udf("kept binary, removed long, spans long")
-    def remove(texts: pd.Series, starts: pd.Series, wholes: pd.Series) -> pd.DataFrame:
+    def remove(texts: pd.Series, starts: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        for text, begins, all_of_it in zip(texts, starts, wholes):
-            runs = [(0, len(text))] if all_of_it is True else [] if begins is None else spans(begins, length, len(text))
+        for text, at, more, whole in zip(texts, starts["at"], starts["more"], starts["whole"]):
+            runs = [(0, len(text))] if whole is True else [] if at is None else spans(at, more, length, len(text))
             edges = [0, *[x for run in runs for x in run], len(text)]
             kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
             rows.append((kept, len(text) - len(kept), len(runs)))
         return pd.DataFrame(rows, columns=["kept", "removed", "spans"])
 
-    found = found.select(F.col("doc").alias(owner), F.col("at").alias(at), F.col("whole").alias(whole))
-    joined = docs.withColumn(key, number).join(found, F.col(key) == F.col(owner), "left")
-    touched = joined.withColumn(cut, F.when(F.col(owner).isNotNull(), remove(data, F.col(at), F.col(whole))))
+    starts = starts.select(F.col("doc").alias(owner), F.struct("at", "more", "whole").alias(found))
+    joined = docs.withColumn(key, number).join(starts, F.col(key) == F.col(owner), "left")
+    touched = joined.withColumn(cut, remove(data, F.struct(*[F.col(f"{found}.{c}") for c in ("at", "more", "whole")])))
     new = {
-        "kept": F.coalesce(F.col(f"{cut}.kept"), data),
+        "kept": F.col(f"{cut}.kept"),
         "n_bytes": F.octet_length(data).cast("long"),
-        "n_removed": F.coalesce(F.col(f"{cut}.removed"), F.lit(0)).cast("long"),
-        "n_spans": F.coalesce(F.col(f"{cut}.spans"), F.lit(0)).cast("long"),
+        "n_removed": F.col(f"{cut}.removed"),
+        "n_spans": F.col(f"{cut}.spans"),
     }
-    return with_columns(touched, new).drop(key, owner, at, whole, cut)
+    return with_columns(touched, new).drop(key, owner, found, cut)
