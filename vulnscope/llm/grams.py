@@ -15,8 +15,8 @@ PIECE = 1 << 20
 
 
 def gram_counts(text: str | None, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bins and counts of a text's n-grams: lower-cased bytes, with a space at both ends."""
-    data = np.frombuffer(f" {(text or '').lower()} ".encode("utf-8", "replace"), np.uint8)
+    """Bins and counts of a text's n-grams: lower-cased bytes between spaces, so that every text has one."""
+    data = np.frombuffer(f"{' ' * (width - 1)}{(text or '').lower()} ".encode("utf-8", "replace"), np.uint8)
     counts = np.zeros(BINS, np.int64)
     for low in range(0, len(data) - width + 1, PIECE):
         piece = data[low : low + PIECE + width - 1].astype(np.uint32)

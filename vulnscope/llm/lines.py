@@ -110,7 +110,8 @@ def drop_common_lines(
     stays = F.zip_with(
         split_lines(text), line_keys(text), lambda line, key: F.when(key.isNull() | ~F.array_contains(common, key), line)
     )
-    found = docs.join(drops, row.eqNullSafe(F.col(owner)), "left").withColumn(
+    # A merge join whatever the size, so that time and space grow evenly with the table.
+    found = docs.join(drops.hint("merge"), row.eqNullSafe(F.col(owner)), "left").withColumn(
         kept, F.when(F.col(common).isNotNull(), F.array_compact(stays))
     )
     n_lines = F.size(split_lines(text)).cast("long")

@@ -244,4 +244,5 @@ def drop_near_copies(
     found = simhash_components(docs, id_col, text_col, words, bits)
     copy = fresh(docs, "copy_id")
     copies = saved(found.where("doc_id <> component_id").select(F.col("doc_id").alias(copy)).distinct(), "copies")
-    return docs.join(copies, F.col(quoted(id_col)).cast("long") == F.col(copy), "left_anti")
+    # A merge join whatever the size, so that time and space grow evenly with the table.
+    return docs.join(copies.hint("merge"), F.col(quoted(id_col)).cast("long") == F.col(copy), "left_anti")
