@@ -47,6 +47,8 @@ PAIRS = {
     "results_request_search_link": sql.RESULTS_SEARCH_LINKS,
     "batch_detail_requests": sql.DETAIL_REQUESTS_RESOLVED,
     "batch_search_statistics": sql.SUBMISSION_STATISTICS,
+    "batch_search_requests": sql.RESULTS_PAGES,
+    "keyword_day_score_cells": sql.KEYWORD_DAY_SCORES,
 }
 
 SCALES = ["sf0.001", "sf0.01", "odd"]

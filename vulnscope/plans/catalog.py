@@ -394,3 +394,13 @@ def batch_detail_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_search_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match count and score statistics of every logged search submission."""
     return batch_search.search_statistics(_log(spark, tables_dir), _records(spark, tables_dir))
+
+
+def batch_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that every logged results page shows."""
+    return batch_search.results_pages(_log(spark, tables_dir), _records(spark, tables_dir))
+
+
+def keyword_day_score_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per logged keyword, publication day and exact score."""
+    return batch_search.keyword_day_scores(_log(spark, tables_dir), _records(spark, tables_dir))

@@ -376,3 +376,39 @@ SELECT subs.request_id, CAST(coalesce(a.c, 0) AS BIGINT) AS match_count,
        CASE WHEN a.n > 0 THEN ((2 * a.s + a.n) // (2 * a.n)) / 10.0 END AS mean_score,
        a.lo / 10.0 AS min_score, a.hi / 10.0 AS max_score
 FROM subs LEFT JOIN a USING (request_id)"""
+
+# The rows of every results page, by brute force over all records.
+RESULTS_PAGES = f"""
+WITH {_RECORDS},
+links AS ({RESULTS_SEARCH_LINKS}),
+subs AS ({TYPED_SUBMISSIONS}),
+asked AS (
+  SELECT l.request_id, coalesce(l.page, 1)::HUGEINT AS page, coalesce(l.per_page, 10)::HUGEINT AS size, s.* EXCLUDE (request_id)
+  FROM links l JOIN subs s ON s.request_id = l.search_request_id
+  WHERE s.valid AND coalesce(l.page, 1) >= 1 AND coalesce(l.per_page, 10) >= 1
+),
+m AS (
+  SELECT s.request_id, s.page, s.size, r.*,
+         row_number() OVER (PARTITION BY s.request_id ORDER BY r.published_date DESC NULLS LAST, r.id,
+                            r.lastmodified_date DESC NULLS LAST) AS position
+  FROM asked s JOIN records r ON
+        (s.cve_id IS NULL OR r.id = s.cve_id)
+    AND (s.keyword IS NULL OR contains(lower(r.description), lower(s.keyword)))
+    AND (s.start_date IS NULL OR r.published_date >= CAST(s.start_date AS TIMESTAMP))
+    AND (s.end_date IS NULL OR r.published_date < CAST(s.end_date AS TIMESTAMP) + INTERVAL 1 DAY)
+    AND (s.start_score IS NULL OR r.base_score >= s.start_score)
+    AND (s.end_score IS NULL OR r.base_score <= s.end_score)
+)
+SELECT request_id, position, id, published_date, round(base_score, 1) AS base_score, base_severity
+FROM m WHERE position > (page - 1) * size AND position <= page * size"""
+
+# Records per logged keyword, publication day and score.
+KEYWORD_DAY_SCORES = f"""
+WITH {_RECORDS},
+k AS (
+  SELECT DISTINCT lower(form_keyword) AS keyword FROM web_requests
+  WHERE method = 'POST' AND path = '/search' AND form_keyword <> ''
+)
+SELECT keyword, CAST(published_date AS DATE) AS published_day, base_score, count(*) AS records
+FROM k JOIN records r ON contains(lower(r.description), keyword)
+GROUP BY ALL"""
