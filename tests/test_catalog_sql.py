@@ -49,6 +49,8 @@ PAIRS = {
     "batch_search_statistics": sql.SUBMISSION_STATISTICS,
     "batch_search_requests": sql.RESULTS_PAGES,
     "keyword_day_score_cells": sql.KEYWORD_DAY_SCORES,
+    "severity_trend": sql.SEVERITY_BY_MONTH,
+    "session_search_funnel": sql.SESSION_FUNNEL,
 }
 
 SCALES = ["sf0.001", "sf0.01", "odd"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vulnscope.operators import profile as prof
 from vulnscope.operators.search import Criteria
 from vulnscope.operators.versions import latest_version, lookup
-from vulnscope.plans import batch_search, ingest, reports, requests, search, shards
+from vulnscope.plans import batch_search, history, ingest, reports, requests, search, shards
 from vulnscope.session import scratch_dir
 from vulnscope.sources import feed as feedsrc
 from vulnscope.sources import sinks
@@ -404,3 +404,33 @@ def batch_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_day_score_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per logged keyword, publication day and exact score."""
     return batch_search.keyword_day_scores(_log(spark, tables_dir), _records(spark, tables_dir))
+
+
+def session_search_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each session gets from search to results page to detail view."""
+    return requests.session_funnel(_log(spark, tables_dir))
+
+
+def missing_record_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested ids that the record table lacks, and whether feed pages or shards have them."""
+    shard_ids = shards.scan(_shard_files(spark, tables_dir)).select("id")
+    feed_ids = ingest.flatten(_pages(spark, tables_dir)).select("id")
+    return requests.missing_demand(_log(spark, tables_dir), _records(spark, tables_dir), feed_ids, shard_ids)
+
+
+# --- history -------------------------------------------------------------------------------
+
+
+def severity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Severity mix and mean score of the records published each month."""
+    return history.severity_trend(_records(spark, tables_dir))
+
+
+def score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every record, from feed pages, shards and table, with its change of score."""
+    return history.score_history(_pages(spark, tables_dir), _shard_files(spark, tables_dir), _records(spark, tables_dir))
+
+
+def feed_refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page offsets to fetch again, and why (pages of 20)."""
+    return ingest.refetch_plan(_pages(spark, tables_dir), FEED_TEST_PAGE_SIZE)

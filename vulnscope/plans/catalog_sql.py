@@ -412,3 +412,55 @@ k AS (
 SELECT keyword, CAST(published_date AS DATE) AS published_day, base_score, count(*) AS records
 FROM k JOIN records r ON contains(lower(r.description), keyword)
 GROUP BY ALL"""
+
+# Severity mix per publication month, each id by its newest version.
+SEVERITY_BY_MONTH = f"""
+WITH {_RECORDS},
+newest AS (
+  SELECT DISTINCT ON (id) * FROM records
+  ORDER BY id, lastmodified_date DESC NULLS LAST, published_date DESC NULLS LAST, base_severity DESC NULLS LAST,
+           base_score DESC NULLS LAST
+),
+d AS (
+  SELECT CAST(date_trunc('month', published_date) AS DATE) AS month, base_severity, CAST(round(base_score * 10) AS BIGINT) AS t
+  FROM newest WHERE published_date IS NOT NULL
+),
+grid AS (
+  SELECT CAST(m AS DATE) AS month, base_severity
+  FROM (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS m FROM d),
+       (SELECT DISTINCT base_severity FROM d)
+),
+c AS (
+  SELECT g.month, g.base_severity, count(d.month) AS records, count(t) AS n, sum(t) AS s
+  FROM grid g LEFT JOIN d ON d.month = g.month AND d.base_severity IS NOT DISTINCT FROM g.base_severity
+  GROUP BY ALL
+)
+SELECT month, base_severity, records, records / nullif(sum(records) OVER (PARTITION BY month), 0) AS share,
+       CASE WHEN n > 0 THEN ((2 * s + n) // (2 * n)) / 10.0 END AS mean_score
+FROM c"""
+
+# Searches, later results pages and later detail views of each session.
+SESSION_FUNNEL = f"""
+WITH u AS (SELECT DISTINCT ON (request_id) * FROM web_requests),
+links AS (SELECT * FROM ({RESULTS_SEARCH_LINKS}) WHERE search_request_id IS NOT NULL),
+searches AS (
+  SELECT session_id, requested_at, request_id,
+         (SELECT min(l.requested_at) FROM links l WHERE l.search_request_id = u.request_id) AS shown_at
+  FROM u WHERE method = 'POST' AND path = '/search'
+),
+s AS (
+  SELECT session_id, count(*) AS submissions,
+         list(CAST(floor(epoch(shown_at - requested_at)) AS BIGINT) ORDER BY requested_at, request_id) AS waits
+  FROM searches GROUP BY 1
+),
+p AS (SELECT session_id, count(*) AS results_pages, min(requested_at) AS first_page FROM links GROUP BY 1),
+v AS (
+  SELECT u.session_id, count(*) AS detail_views FROM u JOIN p USING (session_id)
+  WHERE method = 'GET' AND regexp_extract(path, '^/([^/]+)$', 1) NOT IN ('', 'search', 'search-results')
+    AND requested_at > first_page
+  GROUP BY 1
+)
+SELECT session_id, coalesce(submissions, 0) AS submissions, coalesce(results_pages, 0) AS results_pages,
+       coalesce(detail_views, 0) AS detail_views, coalesce(waits, []) AS first_results_seconds
+FROM (SELECT DISTINCT session_id FROM u) LEFT JOIN s USING (session_id) LEFT JOIN p USING (session_id)
+LEFT JOIN v USING (session_id)"""

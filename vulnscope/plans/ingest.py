@@ -123,6 +123,19 @@ def missing_pages(feed_pages: DataFrame, start: int = 0, page_size: int = FEED_P
     return missing.unionByName(fallback)
 
 
+def refetch_plan(feed_pages: DataFrame, page_size: int = FEED_PAGE_SIZE) -> DataFrame:
+    """Offsets to fetch again, why, and the newest file that landed there.
+
+    An offset is done once any good file landed for it, in whatever order.
+    """
+    bad = feedsrc.bad_pages(feed_pages).select("page_file", "reason")
+    landed = feed_pages.select("page_file", "start_index", "landed_at").join(bad, "page_file", "left")
+    newest = F.max_by(F.struct("reason", "page_file", "landed_at"), F.struct("landed_at", "page_file"))
+    offsets = landed.groupBy("start_index").agg(newest.alias("newest"), F.bool_and(F.col("reason").isNotNull()).alias("bad"))
+    absent = missing_pages(feed_pages, 0, page_size).join(offsets, "start_index", "left_anti")
+    return offsets.where("bad").select("start_index", "newest.*").unionByName(absent, allowMissingColumns=True)
+
+
 def resume_point(feed_pages: DataFrame, start: int = 0, page_size: int = FEED_PAGE_SIZE) -> DataFrame:
     """Where a stopped fetch must restart, with expected and covered page counts and the total."""
     coverage = _coverage(feed_pages, start, page_size)
