@@ -3,8 +3,8 @@
 The package turns landed feed pages and CSV shards into one typed record table,
 reports damaged or missing input, and answers the searches, rankings, detail
 views and profiles that a vulnerability search application needs. Every
-operator is a function from DataFrames to DataFrames built from Spark's own
-expressions, so Catalyst plans and distributes the work.
+operator is a function from DataFrames to DataFrames, built from Spark's own
+expressions wherever they suffice, so Catalyst plans and distributes the work.
 
 Subpackages:
 
