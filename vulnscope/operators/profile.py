@@ -48,16 +48,18 @@ def column_profile(df: DataFrame) -> DataFrame:
 def duplicate_ids(records: DataFrame) -> DataFrame:
     """Ids stored more than once: occurrences, distinct rows, versions, latest version.
 
-    A distinct row compares all nine columns with null equal to null.
+    A distinct row compares all nine columns with null equal to null. Ids are
+    counted first, so that only rows of repeated ids are compared.
     """
+    repeated = records.groupBy(F.col("id").alias("repeated_id")).count().where("count > 1")
+    records = records.join(repeated, F.col("id").eqNullSafe(F.col("repeated_id")), "left_semi")
     row = F.struct(*[F.col(c) for c in RECORD_COLUMNS])
-    per_id = records.groupBy("id").agg(
+    return records.groupBy("id").agg(
         F.count(F.lit(1)).cast("long").alias("occurrences"),
         F.count_distinct(row).cast("long").alias("distinct_rows"),
         F.count_distinct("lastmodified_date").cast("long").alias("versions"),
         F.max("lastmodified_date").alias("latest_modified"),
     )
-    return per_id.where(F.col("occurrences") > 1)
 
 
 def cvss_violations(records: DataFrame) -> DataFrame:

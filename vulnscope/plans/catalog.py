@@ -16,7 +16,7 @@ from vulnscope.operators import profile as prof
 from vulnscope.operators.search import Criteria
 from vulnscope.operators.versions import latest_version, lookup
 from vulnscope.plans import batch_search, history, ingest, reports, requests, search, shards
-from vulnscope.session import scratch_dir
+from vulnscope.session import saved, scratch_dir
 from vulnscope.sources import feed as feedsrc
 from vulnscope.sources import sinks
 from vulnscope.sources.tables import read_feed_pages, read_records, read_shard_files, read_web_requests
@@ -406,6 +406,12 @@ def keyword_day_score_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_search.keyword_day_scores(_log(spark, tables_dir), _records(spark, tables_dir))
 
 
+def search_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged searches that records new in the feed match, with the highest-scored one."""
+    fresh = saved(ingest.fresh_records(_records(spark, tables_dir), _pages(spark, tables_dir)), "fresh-records")
+    return batch_search.search_alerts(_log(spark, tables_dir), fresh)
+
+
 def session_search_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each session gets from search to results page to detail view."""
     return requests.session_funnel(_log(spark, tables_dir))

@@ -13,8 +13,7 @@ the operator what to fetch again:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnscope.functions.scores import score_text
@@ -22,6 +21,7 @@ from vulnscope.functions.timefmt import ntz
 from vulnscope.operators.numbering import number_rows
 from vulnscope.operators.versions import latest_per_key
 from vulnscope.schema import FEED_PAGE_SIZE, FEED_SINCE, RECORD_COLUMNS, SHARD_COLUMNS, SHORT_SHARD_COLUMNS
+from vulnscope.session import saved
 from vulnscope.sources import feed as feedsrc
 from vulnscope.sources import sinks
 
@@ -79,33 +79,20 @@ def duplicate_items(feed_pages: DataFrame) -> DataFrame:
     return per_id.where(F.col("occurrences") >= 2)
 
 
-def _coverage(feed_pages: DataFrame, start: int, page_size: int) -> DataFrame:
-    """Expected offsets and their coverage, plus the feed's total and whether any page is usable.
+def _coverage(feed_pages: DataFrame, start: int, page_size: int) -> tuple[DataFrame | None, int | None]:
+    """Expected offsets (start_index, usable), and the feed's total; no offsets if no page is usable.
 
-    Offsets run from ``start`` in steps of ``page_size`` below T, the largest
-    total of a usable page; their number grows with the feed, not with the
-    landed files. The result always has at least one row: when nothing is
-    expected, one row with a null ``start_index`` carries the total.
-    Columns: start_index, total, any_usable, covered, landed.
+    Offsets run from ``start`` in steps of ``page_size`` below the largest total of a usable
+    page. ``usable`` is null where no file landed. Bodies are read once, for one small row per offset.
     """
-    decoded = feedsrc.decode_pages(feed_pages).select("start_index", "parsed", "total_results")
-    per_offset = decoded.groupBy("start_index").agg(F.max(F.col("parsed").cast("int")).alias("usable"))
-    summary = decoded.agg(
-        F.max(F.when(F.col("parsed"), F.col("total_results"))).alias("total"),
-        F.coalesce(F.max(F.col("parsed").cast("int")), F.lit(0)).alias("any_usable"),
-    )
-    offsets = F.when(
-        F.col("total") > F.lit(start),
-        F.sequence(F.lit(start).cast("long"), F.col("total") - 1, F.lit(page_size).cast("long")),
-    )
-    expected = summary.select("total", (F.col("any_usable") == 1).alias("any_usable"), F.explode_outer(offsets).alias("start_index"))
-    return expected.join(per_offset, "start_index", "left").select(
-        "start_index",
-        "total",
-        "any_usable",
-        (F.col("start_index").isNotNull() & F.coalesce(F.col("usable") == 1, F.lit(False))).alias("covered"),
-        F.col("usable").isNotNull().alias("landed"),
-    )
+    status = feedsrc.page_status(feed_pages).groupBy("start_index")
+    total = F.max(F.when(F.col("parsed"), F.col("total_results")))
+    landed = saved(status.agg(F.max("parsed").alias("usable"), total.alias("total")), "landed-offsets")
+    known = landed.agg(F.max("usable").alias("usable"), F.max("total").alias("total")).first()
+    if not known["usable"]:
+        return None, None
+    offsets = feed_pages.sparkSession.range(start, known["total"] or start, page_size).withColumnRenamed("id", "start_index")
+    return offsets.join(landed.select("start_index", "usable"), "start_index", "left"), known["total"]
 
 
 def missing_pages(feed_pages: DataFrame, start: int = 0, page_size: int = FEED_PAGE_SIZE) -> DataFrame:
@@ -113,14 +100,11 @@ def missing_pages(feed_pages: DataFrame, start: int = 0, page_size: int = FEED_P
 
     With no usable page at all, the single row is ``start`` with reason 'absent'.
     """
-    coverage = _coverage(feed_pages, start, page_size)
-    missing = coverage.where(F.col("any_usable") & F.col("start_index").isNotNull() & ~F.col("covered")).select(
-        "start_index", F.when(F.col("landed"), F.lit("bad")).otherwise(F.lit("absent")).alias("reason")
-    )
-    fallback = coverage.where(~F.col("any_usable")).select(
-        F.lit(start).cast("long").alias("start_index"), F.lit("absent").alias("reason")
-    )
-    return missing.unionByName(fallback)
+    offsets, _ = _coverage(feed_pages, start, page_size)
+    if offsets is None:
+        return feed_pages.sparkSession.range(1).select(F.lit(start).cast("long").alias("start_index"), F.lit("absent").alias("reason"))
+    reason = F.when(F.col("usable").isNull(), F.lit("absent")).otherwise(F.lit("bad"))
+    return offsets.where(~F.coalesce("usable", F.lit(False))).select("start_index", reason.alias("reason"))
 
 
 def refetch_plan(feed_pages: DataFrame, page_size: int = FEED_PAGE_SIZE) -> DataFrame:
@@ -128,30 +112,25 @@ def refetch_plan(feed_pages: DataFrame, page_size: int = FEED_PAGE_SIZE) -> Data
 
     An offset is done once any good file landed for it, in whatever order.
     """
-    bad = feedsrc.bad_pages(feed_pages).select("page_file", "reason")
-    landed = feed_pages.select("page_file", "start_index", "landed_at").join(bad, "page_file", "left")
+    landed = saved(feedsrc.page_status(feed_pages), "landed-files")
     newest = F.max_by(F.struct("reason", "page_file", "landed_at"), F.struct("landed_at", "page_file"))
     offsets = landed.groupBy("start_index").agg(newest.alias("newest"), F.bool_and(F.col("reason").isNotNull()).alias("bad"))
-    absent = missing_pages(feed_pages, 0, page_size).join(offsets, "start_index", "left_anti")
+    absent = missing_pages(landed, 0, page_size).join(offsets, "start_index", "left_anti")
     return offsets.where("bad").select("start_index", "newest.*").unionByName(absent, allowMissingColumns=True)
 
 
 def resume_point(feed_pages: DataFrame, start: int = 0, page_size: int = FEED_PAGE_SIZE) -> DataFrame:
     """Where a stopped fetch must restart, with expected and covered page counts and the total."""
-    coverage = _coverage(feed_pages, start, page_size)
-    summary = coverage.agg(
-        F.min(F.when(F.col("start_index").isNotNull() & ~F.col("covered"), F.col("start_index"))).alias("first_missing"),
-        F.count("start_index").cast("long").alias("expected_pages"),
-        F.sum(F.col("covered").cast("long")).alias("covered_pages"),
-        F.max("total").alias("total"),
-        F.max(F.col("any_usable").cast("int")).alias("any_usable"),
-    )
-    usable = F.col("any_usable") == 1
-    return summary.select(
-        F.when(usable, F.col("first_missing")).otherwise(F.lit(start).cast("long")).alias("resume_index"),
-        F.when(usable, F.col("expected_pages")).otherwise(F.lit(0).cast("long")).alias("expected_pages"),
-        F.when(usable, F.coalesce(F.col("covered_pages"), F.lit(0).cast("long"))).otherwise(F.lit(0).cast("long")).alias("covered_pages"),
-        F.when(usable, F.col("total")).cast("long").alias("total_results"),
+    offsets, total = _coverage(feed_pages, start, page_size)
+    if offsets is None:
+        nothing = {"resume_index": start, "expected_pages": 0, "covered_pages": 0, "total_results": None}
+        return feed_pages.sparkSession.range(1).select(*[F.lit(v).cast("long").alias(k) for k, v in nothing.items()])
+    covered = F.coalesce("usable", F.lit(False))
+    return offsets.agg(
+        F.min(F.when(~covered, F.col("start_index"))).alias("resume_index"),
+        F.count("*").alias("expected_pages"),
+        F.count_if(covered).alias("covered_pages"),
+        F.lit(total).cast("long").alias("total_results"),
     )
 
 
@@ -169,16 +148,13 @@ def ingest_table(
 
     The table replaces whatever was at ``table_path`` and is partitioned by
     ``published_year``; the reports are small Parquet datasets. Returns the
-    written table, read back. Bodies are decoded once and kept (memory, then
-    disk) for the three writes; a lost block is recomputed from the pages.
+    written table, read back. Bodies are parsed once; the three writes share the
+    flat items, stored in the scratch folder.
     """
-    decoded = feedsrc.decode_pages(feed_pages).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sinks.write_table(feed_records(decoded, since), table_path)
-        feedsrc.bad_pages(decoded).write.mode("overwrite").parquet(bad_pages_path)
-        missing_pages(decoded, start, page_size).write.mode("overwrite").parquet(missing_pages_path)
-    finally:
-        decoded.unpersist()
+    items = saved(feedsrc.item_rows(feed_pages), "feed-items")
+    sinks.write_table(feed_records(items, since), table_path)
+    feedsrc.bad_pages(items).write.mode("overwrite").parquet(bad_pages_path)
+    missing_pages(items, start, page_size).write.mode("overwrite").parquet(missing_pages_path)
     return sinks.read_written_table(spark, table_path)
 
 
@@ -228,58 +204,50 @@ def table_changes(records: DataFrame, feed_pages: DataFrame, since: str = FEED_S
     return joined.select("id", "feed_modified", "table_modified", action.alias("action"))
 
 
-def fetch_run_pages(feed_pages: DataFrame, start: int = 0, page_size: int = FEED_PAGE_SIZE) -> DataFrame:
-    """The pages one sequential fetch run from ``start`` would have taken.
+def fresh_records(records: DataFrame, feed_pages: DataFrame, since: str = FEED_SINCE) -> DataFrame:
+    """The rows that :func:`upsert` inserts or updates, one per id."""
+    items = saved(feedsrc.flat_items(feed_pages), "feed-items")
+    changed = saved(table_changes(records, items, since).where("action <> 'unchanged'").select("id"), "changed-ids")
+    return merged(records.join(changed, "id", "left_semi"), items.join(changed, "id", "left_semi"), since)
+
+
+def fetch_run_pages(
+    feed_pages: DataFrame, start: int = 0, page_size: int = FEED_PAGE_SIZE
+) -> tuple[DataFrame, int | None]:
+    """The pages one sequential fetch run from ``start`` takes, and the offset where it stops.
 
     Each offset uses its latest usable landing. With T the total of the page at
     ``start``, the run takes ``start, start+P, ...`` below T and stops before the
-    first offset without a usable page. Columns: start_index, page_file, stop_index.
+    first offset without a usable page; the stop is None when it reaches T.
     """
-    usable = feedsrc.usable_pages(feed_pages).select("start_index", "page_file", "landed_at", "total_results")
-    latest = latest_per_key(
-        usable.withColumn("lastmodified_date", F.col("landed_at")),
-        "start_index",
-        ["start_index", "page_file", "total_results"],
-    )
-    first = latest.where(F.col("start_index") == F.lit(start)).select(F.col("total_results").alias("total"))
-    expected = first.select(
-        F.explode(
-            F.when(
-                F.col("total") > F.lit(start),
-                F.sequence(F.lit(start).cast("long"), F.col("total") - 1, F.lit(page_size).cast("long")),
-            ).otherwise(F.array(F.lit(start).cast("long")))
-        ).alias("start_index")
-    )
-    covered = expected.join(latest, "start_index", "left")
-    # The expected offsets of one run come from one exploded row, so they already
-    # sit in one task; the run-wide minimum is a window over those few rows.
-    run = Window.partitionBy(F.lit(0))
-    with_stop = covered.select(
-        "start_index", "page_file", F.min(F.when(F.col("page_file").isNull(), F.col("start_index"))).over(run).alias("stop_index")
-    )
-    taken = with_stop.where(
-        F.col("page_file").isNotNull() & (F.col("stop_index").isNull() | (F.col("start_index") < F.col("stop_index")))
-    )
-    return taken.select("start_index", "page_file", "stop_index")
+    usable = feedsrc.page_status(feed_pages).where("parsed").groupBy("start_index")
+    newest = F.max_by(F.struct("page_file", "total_results"), F.struct("landed_at", "page_file"))
+    latest = saved(usable.agg(newest.alias("page")).select("start_index", "page.*"), "run-pages")
+    first = latest.where(F.col("start_index") == start).first()
+    if first is None:
+        return latest.where(F.lit(False)), start
+    end = max(first["total_results"] or 0, start + 1)
+    offsets = feed_pages.sparkSession.range(start, end, page_size).withColumnRenamed("id", "start_index")
+    stop = offsets.join(latest, "start_index", "left_anti").agg(F.min("start_index")).first()[0]
+    inside = (F.col("start_index") >= start) & (F.col("start_index") < (end if stop is None else stop))
+    return latest.where(inside & ((F.col("start_index") - start) % page_size == 0)), stop
 
 
-def fetch_run_rows(feed_pages: DataFrame, start: int = 0, page_size: int = FEED_PAGE_SIZE) -> DataFrame:
-    """The shard rows of one fetch run, numbered in offset then item order as ``position``."""
-    pages = fetch_run_pages(feed_pages, start, page_size).select("page_file")
-    raw = feedsrc.page_items(feed_pages).join(pages, "page_file", "left_semi")
-    fields = raw.select("start_index", "item_pos", *feedsrc.item_fields(F.col("item"))).where(F.col("id").isNotNull())
-    flat = fields.select(
-        "start_index",
-        "item_pos",
-        "id",
-        "description",
-        "reference_urls",
-        "publishedDate",
-        "lastModifiedDate",
-        *feedsrc.cvss_columns(F.col("cvss")),
-    )
-    numbered = number_rows(flat, [F.col("start_index").asc(), F.col("item_pos").asc()], "start_index", "position")
-    return numbered.select(
+def fetch_run(
+    feed_pages: DataFrame, shard_path: str, start: int = 0, page_size: int = FEED_PAGE_SIZE
+) -> tuple[DataFrame, int | None]:
+    """Redo one fetch run into one CSV shard at ``shard_path``.
+
+    The shard has the nine-column header if any record is scored, else the first
+    five columns; nothing is written when the start offset has no usable page.
+    Returns the shard rows, numbered in offset then item order as ``position``, and the
+    offset where the run stopped (None when it reached the total).
+    """
+    items = saved(feedsrc.item_rows(feed_pages), "feed-items")
+    pages, stop = fetch_run_pages(items, start, page_size)
+    taken = feedsrc.flat_items(items).join(pages.select("page_file"), "page_file", "left_semi")
+    numbered = number_rows(taken, [F.col("start_index").asc(), F.col("item_pos").asc()], "start_index", "position")
+    text = numbered.select(
         "position",
         "id",
         "description",
@@ -291,26 +259,8 @@ def fetch_run_rows(feed_pages: DataFrame, start: int = 0, page_size: int = FEED_
         score_text("base_score").alias("baseScore"),
         F.col("base_severity").alias("baseSeverity"),
     )
-
-
-def fetch_run(
-    feed_pages: DataFrame, shard_path: str, start: int = 0, page_size: int = FEED_PAGE_SIZE
-) -> tuple[DataFrame, int | None]:
-    """Redo one fetch run into one CSV shard at ``shard_path``.
-
-    The shard has the nine-column header if any record is scored, else the first
-    five columns; nothing is written when the start offset has no usable page.
-    Returns the shard rows and the offset where the run stopped (None when it
-    reached the total).
-    """
-    rows = fetch_run_rows(feed_pages, start, page_size)
-    summary = fetch_run_pages(feed_pages, start, page_size).agg(
-        F.count(F.lit(1)).alias("pages"), F.first("stop_index", ignorenulls=True).alias("stop")
-    ).first()
-    if summary is None or summary["pages"] == 0:
-        return rows, start
-    scored = rows.agg(F.max(F.col("baseScore").isNotNull().cast("int")).alias("s")).first()["s"]
-    columns = SHARD_COLUMNS if scored == 1 else SHORT_SHARD_COLUMNS
-    sinks.write_single_csv(rows.orderBy("position").select(*columns), shard_path)
-    return rows, summary["stop"]
-
+    rows = saved(text, "run-rows")
+    if stop != start:
+        columns = SHORT_SHARD_COLUMNS if rows.where("baseScore is not null").isEmpty() else SHARD_COLUMNS
+        sinks.write_single_csv(rows.orderBy("position").select(*columns), shard_path)
+    return rows, stop

@@ -28,6 +28,9 @@ REASON_NOT_JSON = "not_json"
 REASON_NO_ITEMS = "no_items"
 REASON_ITEM_WITHOUT_ID = "item_without_id"
 
+# What is known of a landed file once its body is read.
+PAGE_STATUS = ["page_file", "start_index", "landed_at", "parsed", "total_results", "reason", "items_without_id"]
+
 
 def _item_id(item: Column) -> Column:
     return F.try_variant_get(item, "$.cve.CVE_data_meta.ID", "string")
@@ -39,11 +42,8 @@ def decode_pages(feed_pages: DataFrame) -> DataFrame:
     Adds ``doc`` (the body as VARIANT, null unless one JSON object), ``items``
     (``result.CVE_Items`` as an array of VARIANT, null unless an array),
     ``parsed``, ``total_results``, ``body_start_index``, ``item_count``,
-    ``items_without_id`` and ``reason`` (null for a good page). A frame that is
-    already decoded is returned as it is, so callers may decode once and reuse.
+    ``items_without_id`` and ``reason`` (null for a good page).
     """
-    if {"doc", "items", "reason"} <= set(feed_pages.columns):
-        return feed_pages
     body = F.col("body")
     # A body is one complete object exactly when it forms an array of two with a
     # marker behind it: text after the object breaks the array or adds to it.
@@ -88,13 +88,24 @@ def page_scan(feed_pages: DataFrame) -> DataFrame:
     )
 
 
+def page_status(feed_pages: DataFrame) -> DataFrame:
+    """One small row per landed file, ``PAGE_STATUS``.
+
+    Given such rows, or those of :func:`item_rows`, it parses nothing again.
+    """
+    if "item_pos" in feed_pages.columns:
+        feed_pages = feed_pages.where(F.coalesce("item_pos", F.lit(0)) == 0)
+    known = set(PAGE_STATUS) <= set(feed_pages.columns)
+    return (feed_pages if known else decode_pages(feed_pages)).select(*PAGE_STATUS)
+
+
 def bad_pages(feed_pages: DataFrame) -> DataFrame:
     """Landed files that are not usable pages or hold an item without id, with the reason.
 
     Each file is judged alone: a good retry at the same offset does not clear a bad file.
     """
     return (
-        decode_pages(feed_pages)
+        page_status(feed_pages)
         .where(F.col("reason").isNotNull())
         .select(
             "page_file",
@@ -168,18 +179,19 @@ def cvss_columns(cvss: Column) -> list[Column]:
     return [scored.alias("scored")] + [F.when(scored, v).alias(k) for k, v in fields.items()]
 
 
-def flat_items(feed_pages: DataFrame) -> DataFrame:
-    """Every item with an id on every usable page, retries included, with provenance.
+def item_rows(feed_pages: DataFrame) -> DataFrame:
+    """Every item of every landed file in flat columns, beside the ``PAGE_STATUS`` of its file.
 
-    Columns: page_file, start_index, landed_at, item_pos, id, description,
-    reference_urls, publishedDate and lastModifiedDate (text as in the feed),
-    published_date, lastmodified_date (parsed), scored and the four metrics.
+    A file without items has one row, with a null ``item_pos``. Jobs that need
+    items and reports store these rows and pass them on in place of the pages,
+    so that each body is parsed once; such rows are returned as they are.
+    ``publishedDate`` and ``lastModifiedDate`` hold the feed's text.
     """
-    items = page_items(feed_pages).select("page_file", "start_index", "landed_at", "item_pos", *item_fields(F.col("item")))
-    return items.where(F.col("id").isNotNull()).select(
-        "page_file",
-        "start_index",
-        "landed_at",
+    if "item_pos" in feed_pages.columns:
+        return feed_pages
+    items = decode_pages(feed_pages).select(*PAGE_STATUS, F.posexplode_outer("items").alias("item_pos", "item"))
+    return items.select(*PAGE_STATUS, F.col("item_pos").cast("long").alias("item_pos"), *item_fields(F.col("item"))).select(
+        *PAGE_STATUS,
         "item_pos",
         "id",
         "description",
@@ -190,3 +202,8 @@ def flat_items(feed_pages: DataFrame) -> DataFrame:
         feed_time("lastModifiedDate").alias("lastmodified_date"),
         *cvss_columns(F.col("cvss")),
     )
+
+
+def flat_items(feed_pages: DataFrame) -> DataFrame:
+    """Every item with an id on every usable page, retries included, as :func:`item_rows` has them."""
+    return item_rows(feed_pages).where(F.col("id").isNotNull())
