@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnscope.session import scratch_dir
-
 #: Bytes that separate words: space, tab, newline, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -14,17 +12,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 _BUCKET_BITS = 10
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared scratch folder and read it back.
-
-    This cuts the lineage, so a lost executor costs one read instead of the
-    whole history, and it tells the optimizer the true size of what follows.
-    """
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fresh(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` is called so (names ignore case)."""
     taken = {c.lower() for c in df.columns}

@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnscope.llm.frames import SPACES, fresh, quoted, saved, with_columns
-from vulnscope.session import scratch_dir
+from vulnscope.llm.frames import SPACES, fresh, quoted, with_columns
+from vulnscope.session import saved, scratch_dir
 
 FAN_OUT = 2
 #: Batches that one table of documents is fed in.

@@ -19,7 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnscope.llm.frames import WORD, quoted, saved
+from vulnscope.llm.frames import WORD, quoted
+from vulnscope.session import saved
 
 #: Weights of the sources, which take turns in code point order.
 WEIGHTS = (3.0, 1.0, 2.0)

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from vulnscope.llm.frames import fresh, quoted, saved, with_columns
+from vulnscope.llm.frames import fresh, quoted, with_columns
+from vulnscope.session import saved
 
 #: Difference covers by period: every number below the period is a difference of two members.
 COVERS = {

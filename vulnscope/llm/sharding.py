@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnscope.llm.frames import fresh, quoted, running_total, saved, with_columns
+from vulnscope.llm.frames import fresh, quoted, running_total, with_columns
+from vulnscope.session import saved
 
 #: Bytes that a row takes besides its text.
 ROW_BYTES = 16

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from vulnscope.llm.components import connected_components
-from vulnscope.llm.frames import fresh, quoted, saved
+from vulnscope.llm.frames import fresh, quoted
+from vulnscope.session import saved
 
 SEED = 42
 #: Node pairs walked at once, and fingerprints that a task gathers before it walks them.
