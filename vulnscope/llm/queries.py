@@ -94,7 +94,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
     planned = plan_mix(sized).select("row.doc_id", "row.size", "source_size", "target", "copies", "due")
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return planned.select("doc_id", "size", "source_size", "target", taken, "due").orderBy(F.get("due", F.lit(0)))
+    return planned.select("doc_id", "size", "source_size", "target", taken, "due").orderBy(F.get("due", F.lit(0)), "doc_id")
 
 
 def uncommon_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
