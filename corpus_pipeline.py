@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnscope.llm.languages import UNKNOWN, identify_languages, train_languages
+from vulnscope.llm.languages import UNKNOWN, has_letter, identify_languages, train_languages
 from vulnscope.llm.leaks import drop_leaks
 from vulnscope.llm.mixing import mix
 from vulnscope.llm.sharding import add_shards
@@ -23,6 +23,9 @@ SHARDS = 40
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: without text or without a single letter."""
     models = train_languages(docs.select("text", F.col("lang").alias("class")))
+    if not models:
+        # Without labels no language has a name, but a text with letters is still in one.
+        return docs.where(has_letter(F.col("text")))
     return identify_languages(docs, models).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vulnscope.llm import caps, languages, leaks, lines, mixing, repeats, resampling, sharding, simhash, toxicity
 from vulnscope.llm.components import connected_components
 
@@ -216,6 +217,13 @@ def test_languages_and_mixtures(spark, none):
     assert languages.identify_languages(none, models).count() == 0
 
 
+def test_texts_without_any_language_label_stay(spark, docs, rows):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [r[0] for r in rows if any(c.isalpha() for c in r[1] or "")]
+
+
 def test_group_mentions_do_not_make_a_text_toxic(spark):
     draw = random.Random(6)
     rows = []

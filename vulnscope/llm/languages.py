@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -63,6 +63,11 @@ def mixture_shares(grams: list[tuple[np.ndarray, np.ndarray]], models: np.ndarra
     return chosen
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, models: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``lang_shares`` to every row.
 
@@ -93,7 +98,7 @@ def identify_languages(docs: DataFrame, models: dict[str, np.ndarray], text_col:
         return found
 
     text = F.col(quoted(text_col))
-    letters = F.coalesce(text.rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(names))
+    letters = has_letter(text) & F.lit(bool(names))
     found = identify(F.when(letters, text).otherwise("")) if names else F.lit(None).cast("struct<lang:string,score:double,shares:map<string,double>>")
     return with_columns(
         with_columns(docs, {"lang_found": found}),
