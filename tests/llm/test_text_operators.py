@@ -90,6 +90,14 @@ def test_simhash_groups_match_all_pairs(docs, rows, none):
     assert simhash.simhash_components(none).count() == 0
 
 
+def test_one_of_repeated_rows_and_rows_without_id_stays(spark):
+    draw = random.Random(11)
+    one, two, three = (_text(draw, 80) for _ in range(3))
+    table = [(1, one)] * 5 + [(2, one), (None, one)] + [(None, two)] * 4 + [(None, three), (7, three), (7, three)]
+    kept = simhash.drop_near_copies(spark.createDataFrame(table, "doc_id long, text string").repartition(3))
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted([(1, one), (None, two), (7, three)], key=str)
+
+
 @pytest.mark.parametrize("cell_rows", [20, 1_000_000])
 def test_trie_join_links_all_near_fingerprints(spark, cell_rows):
     draw = np.random.default_rng(1)

@@ -206,6 +206,14 @@ def near_fingerprints(prints: DataFrame, bits: int, cell_rows: int = CELL_ROWS)
     return dealt.mapInArrow(_walk(bits, width), "a long, b long")
 
 
+def _with_components(groups: DataFrame, bits: int) -> DataFrame:
+    """Add ``component_id``, the smallest ``id`` reachable, to distinct fingerprints (print, id, ...)."""
+    joined = connected_components(near_fingerprints(groups, bits))
+    return groups.join(joined, groups["id"] == joined["node"], "left").select(
+        *[groups[c] for c in groups.columns if c != "id"], F.coalesce("component", "id").alias("component_id")
+    )
+
+
 def simhash_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, bits: int = 3
 ) -> DataFrame:
@@ -226,10 +234,7 @@ def simhash_components(
     )
     groups = found.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("id"))
     groups = saved(groups.where("id is not null"), "distinct-fingerprints")
-    joined = connected_components(near_fingerprints(groups, bits))
-    classes = groups.join(joined, groups["id"] == joined["node"], "left").select(
-        "print", F.coalesce("component", "id").alias("component_id")
-    )
+    classes = _with_components(groups, bits)
     return found.join(classes, found["fingerprint"] == classes["print"], "left").select(
         "doc_id", "fingerprint", "component_id"
     )
@@ -240,10 +245,21 @@ def drop_near_copies(
 ) -> DataFrame:
     """The input rows, one per group of near copies: that with the smallest id.
 
-    Equal rows that share the smallest id all stay, and so do rows without an id.
+    Of rows that share the smallest id one stays, and a row without an id stays only if its
+    whole group has none. Ids are integers. An empty table gives an empty table.
     """
-    found = simhash_components(docs, id_col, text_col, words, bits)
-    copy = fresh(docs, "copy_id")
-    copies = saved(found.where("doc_id <> component_id").select(F.col("doc_id").alias(copy)).distinct(), "copies")
+    row = fresh(docs, "row_key")
+    # Written once, so that a row has the same key whenever it is read.
+    keyed = saved(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
+    prints = keyed.select(
+        fingerprint(F.col(quoted(text_col)), words).alias("print"),
+        F.col(quoted(id_col)).cast("long").alias("doc_id"),
+        F.col(row).alias("id"),
+    )
+    # Null sorts before every id, so rows without an id are put last.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "id"))
+    groups = saved(prints.groupBy("print").agg(F.min("id").alias("id"), first.alias("first")), "distinct-fingerprints")
+    best = _with_components(groups, bits).groupBy("component_id").agg(F.min("first").alias("first"))
+    kept = saved(best.select(F.col("first.id").alias("kept_key")), "kept-documents")
     # A merge join whatever the size, so that time and space grow evenly with the table.
-    return docs.join(copies.hint("merge"), F.col(quoted(id_col)).cast("long") == F.col(copy), "left_anti")
+    return keyed.join(kept.hint("merge"), keyed[row] == kept["kept_key"], "left_semi").drop(row)
