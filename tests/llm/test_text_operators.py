@@ -225,6 +225,19 @@ def test_languages_and_mixtures(spark, none):
     assert languages.identify_languages(none, models).count() == 0
 
 
+def test_a_text_may_hold_any_number_of_languages(spark):
+    draw = random.Random(12)
+    letters = ["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"]
+    say = lambda own, n: " ".join("".join(draw.choice(own) for _ in range(5)) for _ in range(n))
+    known = spark.createDataFrame([(say(own, 60), own) for own in letters for _ in range(20)], "text string, class string")
+    models = languages.train_languages(known)
+    texts = [" ".join(say(own, 200) for own in letters[:k]) for k in range(1, 7)]
+    asked = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id int, text string")
+    for r in languages.identify_languages(asked, models).collect():
+        assert set(r["lang_shares"]) == set(letters[: r["doc_id"]])
+        assert all(abs(share - 1 / r["doc_id"]) < 0.05 for share in r["lang_shares"].values())
+
+
 def test_texts_without_any_language_label_stay(spark, docs, rows):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")

@@ -4,7 +4,7 @@ A text's n-grams come from a mixture of the languages' n-gram models.
 Expectation-maximisation estimates the proportions: every n-gram is shared out to the languages by
 their current proportion and likelihood, and the shares are summed anew. Of the
 nested sets of the strongest languages, the one with the best penalised
-likelihood is chosen.
+likelihood is chosen. Larger sets are tried until none can win any more.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from vulnscope.llm.grams import class_counts, gram_counts, log_shares
 from vulnscope.llm.frames import quoted, with_columns
 
 WIDTH, ROUNDS = 3, 8
-#: Most languages of one text, and what each further one costs per log of the text's n-grams.
-MOST, PENALTY = 3, 4.0
+#: What each further language of a text costs per log of the text's n-grams.
+PENALTY = 4.0
 #: N-gram bins times languages that are worked on at once.
 AT_ONCE = 1 << 20
 UNKNOWN = "und"
@@ -44,22 +44,43 @@ def _mixture(likely: np.ndarray, counts: np.ndarray, starts: np.ndarray, share:
     return share, np.add.reduceat(counts * np.log(np.maximum(mixed, 1e-300)), starts)
 
 
+def _ceiling(likely: np.ndarray, counts: np.ndarray, starts: np.ndarray, share: np.ndarray, fit: np.ndarray) -> np.ndarray:
+    """A log-likelihood per text that no proportions exceed, from any proportions and their fit.
+
+    By Jensen's inequality the fit can rise by at most the log of the steepest
+    language's mean gain, once per n-gram.
+    """
+    total = np.add.reduceat(counts, starts)
+    mixed = (np.repeat(share, np.diff([*starts, likely.shape[1]]), axis=1) * likely).sum(axis=0)
+    gain = np.add.reduceat(likely * (counts / np.maximum(mixed, 1e-300)), starts, axis=1) / total
+    return fit + total * np.log(gain.max(axis=0))
+
+
 def mixture_shares(grams: list[tuple[np.ndarray, np.ndarray]], models: np.ndarray) -> np.ndarray:
     """Language proportions, one column per text; languages outside the chosen set have 0."""
     counts = np.concatenate([c for _, c in grams]).astype(float)
-    starts = np.cumsum([0, *[len(b) for b, _ in grams[:-1]]])
+    sizes = np.array([len(b) for b, _ in grams])
+    starts = np.cumsum(sizes) - sizes
     logs = models[:, np.concatenate([b for b, _ in grams])]
     # Only ratios between languages matter, so each n-gram is scaled to its best language.
     likely = np.exp(logs - logs.max(axis=0))
-    full, _ = _mixture(likely, counts, starts, np.full((len(models), len(grams)), 1 / len(models)))
+    full, fit = _mixture(likely, counts, starts, np.full((len(models), len(grams)), 1 / len(models)))
+    most = _ceiling(likely, counts, starts, full, fit)
     rank = (-full).argsort(axis=0, kind="stable").argsort(axis=0, kind="stable")
     cost = PENALTY * np.log1p(np.add.reduceat(counts, starts))
-    best, chosen = np.full(len(grams), -np.inf), full
-    for k in range(1, min(MOST, len(models)) + 1):
-        start = np.where(rank < k, np.maximum(full, 1e-6), 0)
-        share, fit = _mixture(likely, counts, starts, start / start.sum(axis=0))
-        better = fit - k * cost > best
-        best, chosen = np.where(better, fit - k * cost, best), np.where(better, share, chosen)
+    best, chosen, left = np.full(len(grams), -np.inf), full.copy(), np.arange(len(grams))
+    for k in range(1, len(models) + 1):
+        # Only texts for which a set of k languages or more can still win go on.
+        hopeful = most[left] - k * cost[left] > best[left]
+        if not hopeful.all():
+            held = np.repeat(hopeful, sizes[left])
+            likely, counts, left = likely[:, held], counts[held], left[hopeful]
+        if not len(left):
+            break
+        start = np.where(rank[:, left] < k, np.maximum(full[:, left], 1e-6), 0)
+        share, fit = _mixture(likely, counts, np.cumsum(sizes[left]) - sizes[left], start / start.sum(axis=0))
+        better = fit - k * cost[left] > best[left]
+        best[left[better]], chosen[:, left[better]] = (fit - k * cost[left])[better], share[:, better]
     return chosen
 
 
