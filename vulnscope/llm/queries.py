@@ -9,16 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulnscope.llm.audit import filter_interactions
 from vulnscope.llm.caps import vector_components
 from vulnscope.llm.languages import identify_languages, train_languages
 from vulnscope.llm.leaks import find_leaks
 from vulnscope.llm.lines import drop_common_lines
+from vulnscope.llm.main_text import extract_main_text
 from vulnscope.llm.mixing import plan_mix, word_count
 from vulnscope.llm.repeats import cut_repeats
 from vulnscope.llm.resampling import resample
 from vulnscope.llm.sharding import kd_shards
 from vulnscope.llm.simhash import simhash_components
 from vulnscope.llm.toxicity import fit_toxicity, toxicity
+from vulnscope.llm.whitening import whiten
 from vulnscope.session import saved
 from vulnscope.sources.tables import read_table
 
@@ -109,3 +112,20 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = train_languages(docs.where(fold(4) != 2).select("text", F.col("lang").alias("class")))
     found = identify_languages(docs.select("doc_id", "text"), models)
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score", "lang_shares")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    texts = pages.select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four main directions of all distinct ones."""
+    return whiten(read_table(spark, tables_dir, "embeddings"), components=4).withColumnRenamed("id", "vec_id")
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_interactions(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
