@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vulnscope.functions.text import like_keyword
-from vulnscope.operators.numbering import number_rows, page_of
+from vulnscope.operators.numbering import number_rows, page_of, sorted_ranges
 from vulnscope.sources.feed import decode_pages
 
 
@@ -36,6 +36,19 @@ def test_every_row_is_numbered_once(spark, tmp_path, partitions, adaptive):
     assert got["body"].tolist() == want["body"].tolist()
 
 
+def test_a_date_with_a_third_of_all_rows_is_split(spark):
+    undated = F.when(F.col("id") % 3 != 0, F.expr("cast(id * 7919 % 5000 as int)"))
+    # Every row occurs twice, and one of them very often.
+    number = F.when(F.col("id") > 30_000, F.col("id") % 150_000).otherwise(0)
+    rows = spark.range(300_000).select(number.alias("id"), undated.alias("day"))
+    got = number_rows(rows, order(), "day", task_rows=20_000).toPandas().sort_values("position", ignore_index=True)
+    assert got["position"].tolist() == list(range(1, 300_001))
+    want = rows.toPandas().sort_values(["day", "id"], ascending=[False, True], ignore_index=True)
+    assert got["day"].equals(want["day"]) and got["id"].equals(want["id"])
+    parts = [r["count"] for r in sorted_ranges(rows, order(), 16).groupBy("__part").count().collect()]
+    assert len(parts) == 16 and max(parts) < 40_000
+
+
 def test_pages_agree_on_both_sides_of_the_shallow_limit(spark):
     numbered = number_rows(_rows(spark), order(), "day").where("position between 9901 and 10100").collect()
     pages = [row for page in (100, 101) for row in page_of(_rows(spark), order(), "day", page, 100).collect()]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vulnscope.operators import profile as prof
 from vulnscope.operators.search import Criteria
 from vulnscope.operators.versions import latest_version, lookup
-from vulnscope.plans import batch_search, history, ingest, reports, requests, search, shards
+from vulnscope.plans import batch_search, discovery, history, ingest, reach, reports, requests, search, shards
 from vulnscope.session import saved, scratch_dir
 from vulnscope.sources import feed as feedsrc
 from vulnscope.sources import sinks
@@ -440,3 +440,42 @@ def score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page offsets to fetch again, and why (pages of 20)."""
     return ingest.refetch_plan(_pages(spark, tables_dir), FEED_TEST_PAGE_SIZE)
+
+
+def source_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record versions on which feed pages, shards and table disagree, column by column."""
+    return history.source_conflicts(_pages(spark, tables_dir), _shard_files(spark, tables_dir), _records(spark, tables_dir))
+
+
+def stale_detail_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detail pages that showed an outdated record though a newer version had landed."""
+    items = feedsrc.flat_items(_pages(spark, tables_dir)).select("id", "lastmodified_date", "landed_at")
+    return requests.stale_views(_log(spark, tables_dir), _records(spark, tables_dir), items)
+
+
+# --- discovery -----------------------------------------------------------------------------
+
+
+def relevance_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most relevant records for every logged keyword."""
+    return discovery.relevance_search(_log(spark, tables_dir), _records(spark, tables_dir))
+
+
+def advisory_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records grouped by shared reference URLs."""
+    return discovery.advisory_groups(_records(spark, tables_dir))
+
+
+def also_viewed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each viewed record, the ten that are most typically viewed in the same sessions."""
+    return discovery.also_viewed(_log(spark, tables_dir), _records(spark, tables_dir))
+
+
+def id_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest stored ids to every requested id that the table lacks."""
+    return discovery.id_suggestions(_log(spark, tables_dir), _records(spark, tables_dir))
+
+
+def reach_by_day_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different visitors and requested ids of every range of days, from stored summaries per day."""
+    return reach.reach_of_ranges(saved(reach.day_summaries(_log(spark, tables_dir)), "day-summaries"))

@@ -180,8 +180,11 @@ def merged(records: DataFrame, feed_pages: DataFrame, since: str = FEED_SINCE) -
 def upsert(
     spark: SparkSession, records: DataFrame, feed_pages: DataFrame, table_path: str, since: str = FEED_SINCE
 ) -> DataFrame:
-    """Write the merged table (replacing ``table_path``) and return it read back."""
-    sinks.write_table(merged(records, feed_pages, since), table_path)
+    """Write the merged table (replacing ``table_path``) and return it read back.
+
+    The merged rows are stored first, because writing them in ranges reads them twice.
+    """
+    sinks.write_table(saved(merged(records, feed_pages, since), "merged-records"), table_path)
     return sinks.read_written_table(spark, table_path).select(*RECORD_COLUMNS)
 
 
