@@ -128,6 +128,19 @@ def test_shards_are_even_and_copies_stay_together(docs, rows, none):
     assert sharding.kd_shards(none, target_bytes=100).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_they_exceed_it(spark):
+    draw = random.Random(13)
+    # One text has a third of all bytes, thirty others are half as large as a shard, and copies differ in their language.
+    texts = [str(k) + "x" * draw.randint(1, 400) for k in range(3000)]
+    texts += ["hot" * 100] * 1300 + [f"group {k} " * 10 for k in range(30) for _ in range(80)]
+    table = [(k, text, draw.choice(["en", "de", None])) for k, text in enumerate(texts)]
+    found = sharding.kd_shards(spark.createDataFrame(table, "doc_id long, text string, lang string"), shards=40).toPandas()
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(sizes) == 40 and sizes.max() < 1.08 * sizes.mean() and sizes.min() > 0.92 * sizes.mean()
+    places = found.assign(text=[texts[k] for k in found["doc_id"]]).groupby("text").agg(shards=("shard", "nunique"), size=("size", "sum"))
+    assert (places["shards"][places["size"] <= sizes.mean()] == 1).all() and places["shards"].max() > 12
+
+
 def test_mix_meets_its_targets(docs, rows, none):
     sized = docs.select("*", mixing.word_count(F.col("text")).alias("size"))
     found = mixing.plan_mix(sized).select("row.*", "source_size", "target", "copies", "due").toPandas()
@@ -289,13 +302,14 @@ def test_edit_distance_and_leaks(spark, docs, none):
             masks[c] = masks.get(c, 0) | 1 << k
         assert leaks.least_distance(item, masks, text) == _distance(item, text)
     item = "Which river runs through the old town of the seven glass bridges?"
-    bench = spark.createDataFrame([(1, item), (2, item.upper()), (3, None), (4, "the"), (5, "")], "item_id long, text string")
+    bench = spark.createDataFrame([(1, item), (2, item.upper()), (3, None), (4, "Old zebra"), (5, ""), (6, "?!")], "item_id long, text string")
     edited = item.replace("glass", "gloss").replace("runs", "run")
     texts = ["x " + item, f"so {edited} y", item[:40], None, "", item.replace("river", "creek"), item.replace(" ", "\n ")]
+    texts += ["An old  ZEBRA.", "old zebras", "?!", "cold zebra"]
     asked = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").withColumn("leaks", F.lit(1))
     got = {r["doc_id"]: [(x["item_ids"], x["distance"]) for x in r["leaks"]] for r in leaks.find_leaks(asked, bench).collect()}
-    assert got == {0: [([1, 2], 0)], 1: [([1, 2], 2)], 6: [([1, 2], 0)]}
-    assert sorted(r["doc_id"] for r in leaks.drop_leaks(asked, bench).collect()) == [2, 3, 4, 5]
+    assert got == {0: [([1, 2], 0)], 1: [([1, 2], 2)], 6: [([1, 2], 0)], 7: [([4], 0)]}
+    assert sorted(r["doc_id"] for r in leaks.drop_leaks(asked, bench).collect()) == [2, 3, 4, 5, 8, 9, 10]
     assert leaks.find_leaks(none, bench).count() == 0 and leaks.find_leaks(docs, bench.where("item_id > 9")).count() == 0
 
 

@@ -19,8 +19,8 @@ from pyspark.sql.functions import pandas_udf
 
 from vulnscope.llm.frames import quoted, with_columns
 
-#: One edit is allowed per so many characters of an item, and items may not be shorter.
-PER_EDIT, SHORTEST = 20, 20
+#: One edit is allowed per so many characters of an item. Shorter items must match as whole words.
+PER_EDIT = 20
 #: Characters of items that are searched in one pass over the documents.
 BLOCK_CHARS = 1_000_000
 
@@ -84,6 +84,11 @@ class Items:
                     continue
                 tried.add((k, start))
                 item, edits = self.items[k], self.edits[k]
+                if not edits:
+                    # The piece is the item itself.
+                    if not (text[start - 1 : start].isalnum() or text[end + 1 : end + 2].isalnum()):
+                        found[k] = 0
+                    continue
                 passage = text[max(0, start - edits) : start + len(item) + edits]
                 distance = 0 if item in passage else least_distance(item, self._masks(k), passage)
                 if distance <= edits:
@@ -106,15 +111,14 @@ def _search(text: Column, items: dict[str, list[int]], per_edit: int) -> Column:
 
 def _blocks(benchmark: DataFrame) -> Iterator[dict[str, list[int]]]:
     """The items' texts with their ids, in blocks of a bounded size."""
-    items = benchmark.select("text", "item_id").where(F.length("text") >= SHORTEST)
+    items = benchmark.select("text", "item_id").where(F.col("text").rlike(r"[\p{L}\p{N}]"))
     count = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
     for block in range(count):
         known: dict[str, list[int]] = {}
         # A block holds about BLOCK_CHARS characters, whatever the number of items.
         mine = F.pmod(F.xxhash64(F.lower(F.regexp_replace("text", r"\s", ""))), F.lit(count)) == block
         for text, ids in items.where(mine).groupBy("text").agg(F.collect_set("item_id")).collect():
-            if len(plain(text)) >= SHORTEST:
-                known.setdefault(plain(text), []).extend(ids)
+            known.setdefault(plain(text), []).extend(ids)
         if known:
             yield known
 
@@ -124,8 +128,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", pe
 
     ``benchmark`` has (item_id, text). Case and white space don't count. An item may
     have one edit per ``per_edit`` characters. Items with equal texts are one leak
-    with several ids. Items under ``SHORTEST`` characters can't be told from ordinary text
-    and are left out, like null ones. Null and empty documents hold nothing. A large benchmark
+    with several ids. Items too short for an edit are found where they stand as whole
+    words. Items without a letter or digit are left out, like null ones. Null and empty documents hold nothing. A large benchmark
     is searched in blocks, and a row comes back for each block that it
     holds items of. An empty table on either side gives an empty table.
     """

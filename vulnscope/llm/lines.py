@@ -56,7 +56,7 @@ class LineRuns:
 
     def add(self, batch: DataFrame) -> None:
         """Add a batch of ``(key, docs)`` rows; keys may repeat."""
-        for name in [name for level in self.levels[1:] for name in level]:
+        for name in [name for level in self.levels for name in level]:
             settled = self.spark.table(name).where(F.col("docs") >= self.enough)
             batch = batch.join(settled.hint("merge"), "key", "left_anti")
         self.levels[0].append(self._write(batch.groupBy("key").agg(F.sum("docs").alias("docs"))))
