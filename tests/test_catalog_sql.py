@@ -51,6 +51,9 @@ PAIRS = {
     "keyword_day_score_cells": sql.KEYWORD_DAY_SCORES,
     "severity_trend": sql.SEVERITY_BY_MONTH,
     "session_search_funnel": sql.SESSION_FUNNEL,
+    "relevance_search": sql.RELEVANCE,
+    "also_viewed": sql.ALSO_VIEWED,
+    "id_suggestions": sql.NEAREST_IDS,
 }
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
@@ -74,7 +77,9 @@ def test_job_matches_sql_statement(spark, scale, name):
     con = duck(folder)
     df = getattr(catalog, name)(spark, folder)
     query = PAIRS[name]
-    numbered = [c for c in df.columns if c in ("position", "row_num", "rank", "row_no")]
+    # Lists that are ordered down to the id have no ties.
+    tied = name not in ("relevance_search", "also_viewed")
+    numbered = [c for c in df.columns if tied and c in ("position", "row_num", "rank", "row_no")]
     if scale == "odd" and numbered and name not in TIE_TOLERANT:
         # Rows tied on every ordering key may swap numbers; compare the numbers
         # with the ordering keys only.

@@ -14,8 +14,9 @@ from vulnscope.session import saved
 
 #: A word is an unbroken run of letters and numbers of any script.
 WORD = r"[\p{L}\p{N}]+"
-#: How fast repeated words stop adding relevance, and how much a document's length matters.
-SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+#: A word that occurs f times in a document of d words, where a is the mean, counts
+#: GAIN * f / (f + SHORT + LONG * d / a) times its rarity.
+GAIN, SHORT, LONG = 2.2, 0.3, 0.9
 
 
 def words(text: Column) -> Column:
@@ -46,9 +47,9 @@ def most_relevant(questions: DataFrame, documents: DataFrame, k: int) -> DataFra
     )
     holders = index.groupBy("word").agg(F.count("*").alias("holders"))
     rarity = F.log(1 + (F.lit(total) - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
-    slow = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / F.lit(mean or 1.0))
+    level = F.col("times") + SHORT + LONG * F.col("length") / F.lit(mean or 1.0)
     weighted = index.join(holders, "word").select(
-        "word", "id", (rarity * (SATURATION + 1) * F.col("times") / (F.col("times") + slow)).alias("weight")
+        "word", "id", (rarity * GAIN * F.col("times") / level).alias("weight")
     )
     scores = weighted.join(terms, "word").groupBy("terms", "id").agg(F.round(F.sum("weight"), 10).alias("relevance"))
     # The rank limit is applied in each task before the shuffle, so a common word costs little.

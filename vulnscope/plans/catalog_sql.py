@@ -464,3 +464,78 @@ SELECT session_id, coalesce(submissions, 0) AS submissions, coalesce(results_pag
        coalesce(detail_views, 0) AS detail_views, coalesce(waits, []) AS first_results_seconds
 FROM (SELECT DISTINCT session_id FROM u) LEFT JOIN s USING (session_id) LEFT JOIN p USING (session_id)
 LEFT JOIN v USING (session_id)"""
+
+# The ids that detail pages are asked for, each request once.
+_DETAILS = r"""d AS (
+  SELECT DISTINCT request_id, session_id, regexp_extract(path, '^/([^/]+)$', 1) AS cve_id
+  FROM web_requests
+  WHERE method = 'GET' AND regexp_extract(path, '^/([^/]+)$', 1) NOT IN ('', 'search', 'search-results')
+)"""
+
+# The ten most relevant records per keyword: word rarity times levelled frequency, over all pairs.
+RELEVANCE = r"""
+WITH newest AS (
+  SELECT DISTINCT ON (id) id, description FROM vuln_records
+  ORDER BY id, lastmodified_date DESC NULLS LAST, description DESC NULLS LAST
+),
+docs AS (
+  SELECT id, regexp_extract_all(lower(description), '[\p{L}\p{N}]+') AS words FROM newest WHERE description IS NOT NULL
+),
+totals AS (SELECT count(*) AS total, avg(len(words)) AS mean FROM docs),
+f AS (SELECT id, len(words) AS length, word, count(*) AS times FROM docs, unnest(words) AS w(word) GROUP BY ALL),
+rarity AS (SELECT word, ln(1 + (any_value(total) - count(*) + 0.5) / (count(*) + 0.5)) AS rarity FROM f, totals GROUP BY word),
+k AS (
+  SELECT DISTINCT lower(form_keyword) AS keyword FROM web_requests
+  WHERE method = 'POST' AND path = '/search' AND form_keyword <> ''
+),
+kw AS (SELECT DISTINCT keyword, word FROM k, unnest(regexp_extract_all(keyword, '[\p{L}\p{N}]+')) AS w(word)),
+s AS (
+  SELECT keyword, id, round(sum(rarity * 2.2 * times / (times + 0.3 + 0.9 * length / mean)), 10) AS relevance
+  FROM kw JOIN f USING (word) JOIN rarity USING (word), totals GROUP BY ALL
+)
+SELECT keyword, row_number() OVER (PARTITION BY keyword ORDER BY relevance DESC, id) AS position, id, relevance
+FROM s QUALIFY position <= 10"""
+
+# The ten records with the most similar sessions, from all pairs of records of a session.
+ALSO_VIEWED = f"""
+WITH {_DETAILS},
+v AS (SELECT DISTINCT session_id, cve_id FROM d WHERE cve_id IN (SELECT id FROM vuln_records)),
+n AS (SELECT cve_id, count(*) AS sessions FROM v GROUP BY 1),
+p AS (
+  SELECT a.cve_id, b.cve_id AS other_id, count(*) AS both_sessions
+  FROM v a JOIN v b ON a.session_id = b.session_id AND a.cve_id <> b.cve_id GROUP BY ALL
+),
+s AS (
+  SELECT p.*, both_sessions / (x.sessions + y.sessions - both_sessions) AS similarity
+  FROM p JOIN n x ON x.cve_id = p.cve_id JOIN n y ON y.cve_id = other_id
+)
+SELECT cve_id, row_number() OVER (PARTITION BY cve_id ORDER BY similarity DESC, both_sessions DESC, other_id) AS position,
+       other_id, both_sessions, similarity
+FROM s QUALIFY position <= 10"""
+
+# The stored ids with the fewest typing errors, over all pairs of similar length.
+NEAREST_IDS = f"""
+WITH {_DETAILS},
+asked AS (
+  SELECT cve_id FROM d UNION SELECT form_cve_id FROM web_requests WHERE method = 'POST' AND form_cve_id <> ''
+),
+stored AS (SELECT DISTINCT id FROM vuln_records),
+p AS (
+  SELECT cve_id, id AS suggested_id, levenshtein(lower(trim(cve_id, ' ')), lower(trim(id, ' '))) AS edits
+  FROM asked JOIN stored ON abs(length(trim(cve_id, ' ')) - length(trim(id, ' '))) <= 2
+  WHERE cve_id NOT IN (SELECT id FROM stored)
+)
+SELECT * FROM p WHERE edits <= 2 QUALIFY edits = min(edits) OVER (PARTITION BY cve_id)"""
+
+# Requests of a session without a pause of half an hour.
+VISITS = f"""
+WITH {_DETAILS},
+u AS (SELECT DISTINCT ON (request_id) request_id, session_id, requested_at FROM web_requests),
+t AS (
+  SELECT *, coalesce(requested_at - lag(requested_at) OVER s >= INTERVAL 30 MINUTE, true) AS starts
+  FROM u WINDOW s AS (PARTITION BY session_id ORDER BY requested_at, request_id)
+),
+n AS (SELECT *, sum(starts::INT) OVER (PARTITION BY session_id ORDER BY requested_at, request_id) AS visit FROM t)
+SELECT n.session_id, min(requested_at) AS started_at, max(requested_at) AS ended_at, count(*) AS requests,
+       count(DISTINCT cve_id) AS records_viewed
+FROM n LEFT JOIN d USING (request_id) GROUP BY n.session_id, visit"""
