@@ -103,7 +103,7 @@ def place_rows(
         ).withColumn("scale", F.floor(F.log2("size") * 64)),
         "shard-rows",
     )
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    total = rows.agg(F.sum("size")).first()[0] or 1
     leaves = shards or max(1, round(total / target_bytes))
     target = total / leaves
     # There are fewer groups above a shard's size than shards, so their table may be broadcast.
