@@ -193,6 +193,22 @@ def test_repeated_passages_match_brute_force(docs, rows, none, length):
     assert repeats.cut_repeats(none, length=length).count() == 0
 
 
+def test_repeats_in_rows_with_repeated_or_missing_ids(spark):
+    draw = random.Random(14)
+    shared, parts = _text(draw, 90), [_text(draw, 30) for _ in range(6)]
+    table = [(1, parts[0] + shared), (1, parts[1]), (None, shared + parts[2]), (None, parts[3] * 2), (2, parts[4]), (3, parts[5]), (3, parts[5])]
+    length = len(parts[5].encode()) - 20
+    texts = [t.encode() for _, t in table]
+    seen = collections.Counter(t[k : k + length] for t in texts for k in range(len(t) - length + 1))
+    want = []
+    for (number, _), text in zip(table, texts):
+        cut = {p for k in range(len(text) - length + 1) if seen[text[k : k + length]] > 1 for p in range(k, k + length)}
+        want.append((number, bytes(b for p, b in enumerate(text) if p not in cut)))
+    found = repeats.cut_repeats(spark.createDataFrame(table, "doc_id long, text string").repartition(3), length=length).collect()
+    assert sorted(((r["doc_id"], bytes(r["kept"])) for r in found), key=str) == sorted(want, key=str)
+    assert want[0][1] != texts[0] and want[-1][1] == b""
+
+
 def test_covers_hold_every_difference():
     for period, cover in repeats.COVERS.items():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
@@ -217,6 +233,24 @@ def test_vector_links_match_all_pairs(spark):
     assert caps.vector_components(frame.where("vec_id < 0")).count() == 0
 
 
+@pytest.mark.parametrize("table", [2_000, 300_000, 100_000_000])
+def test_near_vectors_share_a_filter_in_tables_of_any_size(table):
+    """Of pairs just above the limit, nearly all share one of the filters that such a table would have."""
+    draw = np.random.default_rng(15)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    one = unit(draw.normal(size=(200, 64)))
+    side = draw.normal(size=one.shape)
+    side = unit(side - (side * one).sum(1, keepdims=True) * one)
+    other = 0.93 * one + (1 - 0.93**2) ** 0.5 * side
+    size, share = caps.code_size(table)
+    met = set()
+    for seed in range(caps.CODES):
+        code = caps.ProductCode(64, size, share, seed)
+        first, second = (set(zip(*map(np.ndarray.tolist, code.decode(rows)))) for rows in (one, other))
+        met |= {row for row, _ in first & second}
+    assert len(met) >= 190
+
+
 def test_blocks_of_a_crowded_filter_meet(spark):
     units = np.random.default_rng(4).normal(size=(60, 8)) * 0.05 + 1
     frame = spark.createDataFrame([(k, "a", 8, v.tolist(), 1) for k, v in enumerate(units)], "id long, part string, dim int, vector array<double>, copies long")

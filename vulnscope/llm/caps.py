@@ -7,6 +7,10 @@ combination is a filter. So a vector is decoded to all filters it exceeds by ext
 those first halves that can still reach the threshold. Similar vectors
 share filters with high probability; vectors in a filter are then
 compared exactly.
+
+Some vectors lie badly for one code and exceed few of its filters. So several codes are used, each
+turned another way, and together they give a vector more filters as the table grows and
+filters get narrower.
 """
 
 from __future__ import annotations
@@ -22,26 +26,39 @@ from vulnscope.llm.components import connected_components
 from vulnscope.llm.frames import quoted
 from vulnscope.session import saved
 
-#: Filters that a vector exceeds on average, and vectors that a filter holds on average.
-FILTERS, HELD = 40, 128
+#: Filters that a vector exceeds on average, per doubling of the table, and vectors that a filter holds on average.
+FILTERS, HELD = 2.5, 128
+#: Independent product codes.
+CODES = 4
 #: A filter with more vectors is compared in pairs of blocks of this size.
 BLOCK = 8_192
 
 
+def cap_height(dim: int, share: float) -> float:
+    """The cosine that a random direction exceeds with probability ``share``."""
+    edges = np.linspace(-1, 1, 200_001)
+    middle = (edges[1:] + edges[:-1]) / 2
+    density = (1 - middle**2) ** ((max(dim, 2) - 3) / 2)
+    above = np.cumsum(density[::-1]) / density.sum()
+    return float(edges[::-1][min(np.searchsorted(above, share), len(middle) - 1) + 1])
+
+
+def code_size(vectors: int) -> tuple[int, float]:
+    """Directions per block of a code for so many vectors, and the share of its filters that a vector exceeds."""
+    filters = FILTERS * max(vectors, 2).bit_length() / CODES
+    size = max(8, round((vectors * filters / HELD) ** 0.5))
+    return size, filters / size**2
+
+
 class ProductCode:
     """Random product code for vectors of one dimension; equal seeds give equal codes."""
 
-    def __init__(self, dim: int, size: int, share: float):
-        draw = np.random.default_rng(dim)
+    def __init__(self, dim: int, size: int, share: float, seed: int = 0):
+        draw = np.random.default_rng((dim, seed))
         self.turn = np.linalg.qr(draw.normal(size=(dim, dim)))[0]
         self.blocks = np.array_split(np.arange(dim), min(2, dim))
         self.words = [self._unit(draw.normal(size=(size, len(b)))) / len(self.blocks) ** 0.5 for b in self.blocks]
-        # The threshold that random directions exceed with the wanted share.
-        trial = self._unit(draw.normal(size=(256, dim)))
-        sums = 0
-        for block, words in zip(self.blocks, self.words):
-            sums = sums + trial[:, block] @ words[draw.integers(0, size, 8_192)].T
-        self.least = np.quantile(sums, 1 - min(1.0, share))
+        self.least = cap_height(dim, min(1.0, share))
 
     @staticmethod
     def _unit(rows: np.ndarray) -> np.ndarray:
@@ -72,17 +89,19 @@ def _matrix(vectors: pa.ListArray, rows: np.ndarray, dim: int) -> np.ndarray:
 
 def _decode(size: int, share: float):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes: dict[int, ProductCode] = {}
+        codes: dict[tuple[int, int], ProductCode] = {}
         for batch in batches:
             dims = batch["dim"].to_numpy()
             for dim in np.unique(dims).tolist():
-                code = codes.setdefault(dim, ProductCode(dim, size, share))
+                for seed in range(CODES):
+                    if (dim, seed) not in codes:
+                        codes[dim, seed] = ProductCode(dim, size, share, seed)
                 own = np.flatnonzero(dims == dim)
                 for part in np.array_split(own, len(own) // 1024 + 1):
-                    if len(part):
-                        rows, found = code.decode(_matrix(batch["vector"], part, dim))
+                    for seed in range(CODES) if len(part) else ():
+                        rows, found = codes[dim, seed].decode(_matrix(batch["vector"], part, dim))
                         yield pa.RecordBatch.from_arrays(
-                            [batch["id"].take(pa.array(part[rows])), pa.array(found)], ["id", "filter"]
+                            [batch["id"].take(pa.array(part[rows])), pa.array(found * CODES + seed)], ["id", "filter"]
                         )
 
     return decode
@@ -132,8 +151,7 @@ def near_vectors(vectors: DataFrame, least: float, block: int = BLOCK) -> DataFr
     ``vectors`` has (id, part, dim, vector, copies) with distinct usable
     vectors; only those equal in ``part`` and ``dim`` are compared.
     """
-    size = max(8, round((vectors.count() * FILTERS / HELD) ** 0.5))
-    decoded = vectors.mapInArrow(_decode(size, FILTERS / size**2), "id long, filter long")
+    decoded = vectors.mapInArrow(_decode(*code_size(vectors.count())), "id long, filter long")
     filters = saved(decoded.join(vectors.select("id", "part", "dim"), "id"), "vector-filters")
     sizes = filters.groupBy("part", "dim", "filter").agg(F.ceil(F.count("*") / block).alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))

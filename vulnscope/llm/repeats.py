@@ -207,7 +207,7 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     if period is None:
         raise ValueError("the passage length must be at least 10 bytes")
     window = length - period + 1
-    long = docs.where(F.col("doc").isNotNull() & (F.octet_length("text") >= length))
+    long = docs.where(F.octet_length("text") >= length)
     slim = saved(long.select("doc", F.xxhash64("text").alias("h"), F.octet_length("text").alias("n")), "text-hashes")
     groups = slim.groupBy("h", "n").agg(F.min("doc").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     copied = saved(slim.join(groups, ["h", "n"]).select("doc", "first"), "copied-texts")
@@ -235,13 +235,13 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     A passage is any string of ``length`` bytes that also starts at another
     place, in the same document or another; passages may overlap and are judged on the
     input. Adds ``kept`` (the remaining bytes, joined), ``n_bytes``,
-    ``n_removed`` and ``n_spans`` (maximal removed runs). Ids are integers and should be
-    unique: rows that share one lose the passages of all of them. Rows without an id, null and short
+    ``n_removed`` and ``n_spans`` (maximal removed runs). Rows are told apart by id and text
+    together, so ids may repeat or be null; rows that agree in both are copies of each other. Null and short
     texts stay whole; an empty table gives an empty table.
     """
     key, owner, found, cut = (fresh(docs, name) for name in ("row_id", "owner", "starts", "cut"))
     data = F.coalesce(F.col(quoted(text_col)).cast("binary"), F.lit(b""))
-    number = F.col(quoted(id_col)).cast("long")
+    number = F.xxhash64(F.col(quoted(id_col)), data)
     starts = saved(repeated_starts(docs.select(number.alias("doc"), data.alias("text")), length), "starts")
 
     @pandas_udf("kept binary, removed long, spans long")
