@@ -30,6 +30,7 @@ PROSE = "The house by the river was sold in the spring, and all of its old table
         (f'<div class="cookie-notice">{PROSE}</div><p>{PROSE}</p><aside>{PROSE}</aside><p hidden>{PROSE}', PROSE),
         ("<article><p>one\n\t two<br>three&nbsp;&#8364;<b>4</b></p></article>", "one two three €4"),
         ("<article></article><div class=ad>Buy</div>", ""),
+        (f'<div class="with-sidebar"><main><p>{PROSE}</main><p>Side</div><div class="related"><article>{PROSE}</article></div><p>End', PROSE),
         ("<script>if (a < b) '</p>'</script><style>p{}</style><!-- <p>no --><p title=don't>yes</p>", "yes"),
         (f"<p>{PROSE}</p><p>{'x9 ' * 100}</p><p>{PROSE}</p>", f"{PROSE}\n\n{PROSE}"),
         ("1 < 2", "1 < 2"),

@@ -117,6 +117,8 @@ class _Reader:
         self.blocks: list[Block] = []
         self.current: Block | None = None
         self.has_main = False
+        # Named parts around the page's main element, as in class="with-sidebar", do not count inside it.
+        self.around = 0
         self._read(page)
 
     def _read(self, page: str) -> None:
@@ -165,9 +167,11 @@ class _Reader:
         return "link" if tag == "a" else "heading" if tag in HEADINGS else ""
 
     def _close(self, at: int) -> None:
-        for _, kind in self.open[at:]:
+        for tag, kind in self.open[at:]:
             if kind:
                 self.counts[kind] -= 1
+            if kind == "main" and tag != "article":
+                self.around = 0
         del self.open[at:]
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -192,7 +196,9 @@ class _Reader:
         if not kind and tag not in BLOCKS and len(self.open) > DEEPEST:
             return
         self.open.append((tag, kind))
-        self.has_main = self.has_main or (kind == "main" and not self.counts["named"])
+        if kind == "main" and tag != "article":
+            self.around = self.counts["named"]
+        self.has_main = self.has_main or (kind == "main" and self.counts["named"] == self.around)
         if kind:
             self.counts[kind] += 1
             if kind in ("dropped", "named"):
@@ -216,7 +222,7 @@ class _Reader:
         if self.current is None:
             if not data.strip():
                 return
-            self.current = Block(counts["main"] > 0, counts["heading"] > 0, counts["named"] > 0)
+            self.current = Block(counts["main"] > 0, counts["heading"] > 0, counts["named"] > self.around)
             self.blocks.append(self.current)
         data = unescape(data)
         self.current.pieces.append(data)
