@@ -33,7 +33,8 @@ def norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 9)
+        # Engines that round decimals half up may differ in the last bit; push such halves to one side.
+        return round(value * (1 + 1e-13), 9)
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, dict):
