@@ -154,7 +154,8 @@ def tied_suffixes(texts: DataFrame, window: int, bits: int, starts_of, exact: bo
             yield from _sorted_bucket(held, kind)
 
     dealt = texts.mapInArrow(deal, "bucket int, docs binary, at binary, keys binary, settled binary")
-    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(ties, TIES)
+    # One bucket per task, so that no task happens to get several.
+    return dealt.repartitionById(1 << bits, "bucket").mapInArrow(ties, TIES)
 
 
 def _near(length: int, period: int):
@@ -219,7 +220,8 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     # Texts that share a sample come together; a range of keys and ids splits even the largest group.
     near = singles.join(_by_document(samples, "tied-samples"), "doc").select("doc", "text", "at", "more", "low")
     near = near.repartitionByRange("low", "doc").sortWithinPartitions("low", "doc")
-    ties = tied_suffixes(near, length, bits, _near(length, period), exact=True)
+    # Every position near a tied sample may start a passage, so there is more to sort here.
+    ties = tied_suffixes(near, length, bits + 2, _near(length, period), exact=True)
     whole = copied.select("doc", F.lit(True).alias("whole")).distinct()
     return _by_document(ties, "repeated-starts").join(whole, "doc", "full")
 
@@ -239,10 +241,18 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     together, so ids may repeat or be null; rows that agree in both are copies of each other. Null and short
     texts stay whole; an empty table gives an empty table.
     """
-    key, owner, found, cut = (fresh(docs, name) for name in ("row_id", "owner", "starts", "cut"))
+    key, owner, found, cut, again = (fresh(docs, name) for name in ("row_id", "owner", "starts", "cut", "again"))
     data = F.coalesce(F.col(quoted(text_col)).cast("binary"), F.lit(b""))
-    number = F.xxhash64(F.col(quoted(id_col)), data)
-    starts = saved(repeated_starts(docs.select(number.alias("doc"), data.alias("text")), length), "starts")
+    number = F.col(quoted(id_col)).cast("long")
+    # Ids serve as row numbers where they can, because hashes would take twice the space.
+    unclear = docs.groupBy(number.alias(owner)).agg((F.count("*") > 1).alias(again)).where(F.col(again) | F.col(owner).isNull())
+    unclear = saved(unclear.select(owner, F.lit(True).alias(again)), "repeated-ids")
+    hashed = -F.shiftrightunsigned(F.xxhash64(number, data), 1) - 1
+    docs = docs.join(unclear, number.eqNullSafe(F.col(owner)), "left").withColumn(
+        key, F.when(F.col(again), hashed).otherwise(number)
+    )
+    docs = docs.drop(owner, again)
+    starts = saved(repeated_starts(docs.select(F.col(key).alias("doc"), data.alias("text")), length), "starts")
 
     @pandas_udf("kept binary, removed long, spans long")
     def remove(texts: pd.Series, starts: pd.DataFrame) -> pd.DataFrame:
@@ -255,7 +265,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return pd.DataFrame(rows, columns=["kept", "removed", "spans"])
 
     starts = starts.select(F.col("doc").alias(owner), F.struct("at", "more", "whole").alias(found))
-    joined = docs.withColumn(key, number).join(starts, F.col(key) == F.col(owner), "left")
+    joined = docs.join(starts, F.col(key) == F.col(owner), "left")
     touched = joined.withColumn(cut, remove(data, F.struct(*[F.col(f"{found}.{c}") for c in ("at", "more", "whole")])))
     new = {
         "kept": F.col(f"{cut}.kept"),
