@@ -473,13 +473,14 @@ _DETAILS = r"""d AS (
 )"""
 
 # The ten most relevant records per keyword: word rarity times levelled frequency, over all pairs.
+# In lower case, a capital I with a dot is an i and a combining dot, which ends a word.
 RELEVANCE = r"""
 WITH newest AS (
   SELECT DISTINCT ON (id) id, description FROM vuln_records
   ORDER BY id, lastmodified_date DESC NULLS LAST, description DESC NULLS LAST
 ),
 docs AS (
-  SELECT id, regexp_extract_all(lower(description), '[\p{L}\p{N}]+') AS words FROM newest WHERE description IS NOT NULL
+  SELECT id, regexp_extract_all(lower(replace(description, chr(304), 'i' || chr(775))), '[\p{L}\p{N}]+') AS words FROM newest WHERE description IS NOT NULL
 ),
 totals AS (SELECT count(*) AS total, avg(len(words)) AS mean FROM docs),
 f AS (SELECT id, len(words) AS length, word, count(*) AS times FROM docs, unnest(words) AS w(word) GROUP BY ALL),
