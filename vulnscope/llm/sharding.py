@@ -159,9 +159,11 @@ def _place_groups(groups: DataFrame, sides: list[str], target: float, leaves: in
             cuts.select((F.col("shard") + F.col("left")).alias("shard"), upper.alias("free"), edge("from").alias("from"), "to")
         )
         right = F.when(F.get("at", "side") >= F.col("cut"), F.col("left")).otherwise(0)
-        placed = placed.join(F.broadcast(cuts.select("shard", "side", "cut", "left")), "shard", "left").select(
+        moved = placed.join(F.broadcast(cuts.select("shard", "side", "cut", "left")), "shard", "left").select(
             "text_group", "size", "at", (F.col("shard") + F.coalesce(right, F.lit(0))).alias("shard")
         )
+        # Stored at each level, so that plans stay short however deep the tree is.
+        placed = saved(moved, "placed-groups")
     return placed.select("text_group", "shard").union(large.select("text_group", "shard"))
 
 
