@@ -9,12 +9,14 @@ import math
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from tests import brute
 from tests.conftest import tables
 from tests.test_feed_shards import bag, pybag
 from vulnscope.operators.nearest import nearest_names
 from vulnscope.operators.relevance import most_relevant
+from vulnscope.operators.spread import COPIES, join_facts
 from vulnscope.plans import catalog, discovery, reach
 from vulnscope.plans.requests import stale_views
 
@@ -152,6 +154,15 @@ def test_also_viewed(spark, folder, busy):
     assert {tuple(r) for r in discovery.also_viewed(log, records, busy=busy).collect()} == set(similar(viewed))
 
 
+def test_copies_of_facts_are_not_broadcast(spark, capsys):
+    facts = spark.range(COPIES).withColumn("square", F.col("id") * F.col("id"))
+    joined = join_facts(spark.range(100).select((F.col("id") % 5).alias("id")), facts, "id")
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert collections.Counter(map(tuple, joined.collect())) == {(k, k * k): 20 for k in range(5)}
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

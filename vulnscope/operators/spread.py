@@ -14,7 +14,11 @@ COPIES = 16
 
 
 def join_facts(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """``rows`` joined with the one row that ``facts`` has per ``key``; both sides name it so."""
+    """``rows`` joined with the one row that ``facts`` has per ``key``; both sides name it so.
+
+    Spark's size estimates do not foresee the copies, so the join is always a sorted one: it never sends them
+    whole to every executor.
+    """
     share = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(COPIES)).cast("int")
     copies = facts.withColumn("__share", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
-    return rows.withColumn("__share", share).join(copies, [key, "__share"], how).drop("__share")
+    return rows.withColumn("__share", share).join(copies.hint("merge"), [key, "__share"], how).drop("__share")
