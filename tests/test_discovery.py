@@ -19,6 +19,7 @@ from vulnscope.operators.relevance import most_relevant
 from vulnscope.operators.spread import COPIES, join_facts
 from vulnscope.plans import catalog, discovery, reach
 from vulnscope.plans.requests import stale_views
+from vulnscope.session import saved
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
@@ -189,6 +190,19 @@ def test_nearest_names(spark):
     assert sorted(map(tuple, got.collect())) == sorted(nearest(names(asked), names(stored)))
 
 
+def test_shortened_names_are_not_broadcast(spark, monkeypatch, capsys):
+    def explained(df, purpose):
+        df.explain()
+        return saved(df, purpose)
+
+    monkeypatch.setattr("vulnscope.operators.nearest.saved", explained)
+    stored, asked = (spark.createDataFrame([(n,) for n in names], "name string") for names in (["abcd", "abce"], ["abxy", "abc"]))
+    got = nearest_names(asked, stored)
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [key#" in line]
+    assert len(joins) == 3 and all("SortMergeJoin" in line for line in joins)
+    assert sorted(map(tuple, got.collect())) == [("abc", "abcd", 1), ("abc", "abce", 1), ("abxy", "abcd", 2), ("abxy", "abce", 2)]
+
+
 def test_id_suggestions(spark):
     folder = tables("sf0.001")
     stored = {r["id"] for r in brute.rows(folder, "vuln_records")}

@@ -4,6 +4,9 @@ Two names are at most ``d`` edits apart only if deleting up to ``d`` characters
 equal. So names are joined on what such deletions leave of them, and the pairs found are checked by
 their true distance. Names that match with fewer edits are settled first; only the others go on to
 more deletions.
+
+A name leaves over a hundred such rests, which Spark's size estimates do not foresee. So these joins
+are always sorted ones: no side is sent whole to every executor.
 """
 
 from __future__ import annotations
@@ -48,7 +51,7 @@ def nearest_names(asked: DataFrame, stored: DataFrame, most: int = 2) -> DataFra
     found = []
     for edits in range(most + 1):
         theirs = _shortened(stored, edits).withColumnRenamed("plain", "other")
-        pairs = _shortened(open_names, edits).join(theirs, "key").where(F.levenshtein("plain", "other", most) == edits)
+        pairs = _shortened(open_names, edits).join(theirs.hint("merge"), "key").where(F.levenshtein("plain", "other", most) == edits)
         near = pairs.select("asked", "stored", F.lit(edits).cast("long").alias("edits")).distinct()
         found.append(saved(near, "near-names"))
         open_names = saved(open_names.join(found[-1].select("asked").distinct(), "asked", "left_anti"), "asked-names")
